@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from changelane.operators import keyed_order as ko
 from changelane.operators.scd import ChangeSpec, apply_scd1, apply_scd2
-from changelane.sources.tables import user_changes
+from changelane.session import new_work_dir
+from changelane.sources.tables import user_changes, user_upserts
 
 KEY = "user_id"
 SEQ = "sequence_num"
@@ -46,6 +47,22 @@ def scd2_users_full_history(spark: SparkSession, root: str) -> DataFrame:
     return apply_scd2(user_changes(spark, root), SCD2_FULL_SPEC)
 
 
+# Upsert-only log: every row an upsert; sequence left out; city overwrites in history.
+UPSERTS_SCD1_SPEC = ChangeSpec(keys=[KEY], sequence_by=SEQ, except_columns=[SEQ])
+UPSERTS_SCD2_SPEC = ChangeSpec(keys=[KEY], sequence_by=SEQ, except_columns=[SEQ],
+                               track_history_except=["city"])
+
+
+def scd1_upserts(spark: SparkSession, root: str) -> DataFrame:
+    """Current-state table from the upsert-only log: the highest-sequence row per user."""
+    return apply_scd1(user_upserts(spark, root), UPSERTS_SCD1_SPEC)
+
+
+def scd2_upserts_city_untracked(spark: SparkSession, root: str) -> DataFrame:
+    """History table from the upsert-only log, city overwriting the current version."""
+    return apply_scd2(user_upserts(spark, root), UPSERTS_SCD2_SPEC)
+
+
 def current_city_counts(spark: SparkSession, root: str) -> DataFrame:
     """Live users per current city (null cities form one group)."""
     return (scd1_users(spark, root).groupBy("city")
@@ -237,8 +254,9 @@ def create_log_table(spark: SparkSession, log: DataFrame, name: str, location: s
     return spark.table(name)
 
 
-def user_log_ctas(spark: SparkSession, root: str, location: str) -> DataFrame:
+def user_log_ctas(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
     """The change log as table ``cdc_data.users`` (userId, name, city, operation, sequenceNum)."""
+    location = location or new_work_dir(spark, "user_log_ctas")
     return create_log_table(spark, user_changes(spark, root), "cdc_data.users", location)
 
 
@@ -269,6 +287,24 @@ SELECT k AS user_id, tracked AS name, untracked AS city, run_start AS valid_from
 FROM runs WHERE closes = 1 AND NOT del
 """
 
+SCD1_UPSERTS_SQL = """
+SELECT user_id, arg_max({'name': name, 'city': city}, sequence_num).name AS name,
+       arg_max({'name': name, 'city': city}, sequence_num).city AS city
+FROM (SELECT DISTINCT * FROM user_upserts) GROUP BY user_id
+"""
+
+SCD2_UPSERTS_CITY_UNTRACKED_SQL = """
+WITH log AS (SELECT DISTINCT user_id AS k, sequence_num AS seq, name, city FROM user_upserts),
+e AS (SELECT *, CASE WHEN lag(seq) OVER w IS NULL OR name IS DISTINCT FROM lag(name) OVER w
+                     THEN 1 ELSE 0 END AS opens
+      FROM log WINDOW w AS (PARTITION BY k ORDER BY seq)),
+r AS (SELECT *, max(CASE WHEN opens = 1 THEN seq END) OVER w AS run_start,
+             lead(opens, 1, 1) OVER w AS closes, lead(seq) OVER w AS next_seq
+      FROM e WINDOW w AS (PARTITION BY k ORDER BY seq))
+SELECT k AS user_id, name, city, run_start AS valid_from, next_seq AS valid_to
+FROM r WHERE closes = 1
+"""
+
 SCD2_USERS_FULL_HISTORY_SQL = """
 WITH log AS (
   SELECT DISTINCT user_id AS k, sequence_num AS seq, name, city,
