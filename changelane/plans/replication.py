@@ -37,7 +37,8 @@ SCD2_DDL = ("userid BIGINT, modifiedtime TIMESTAMP, name STRING, city STRING, "
             "valid_from TIMESTAMP, valid_to TIMESTAMP")
 
 
-def exporter(spark: SparkSession, root: str, work: str | None = None) -> ex.FeedExporter:
+def exporter(spark: SparkSession, root: str, work: str) -> ex.FeedExporter:
+    """The user feed's exporter, keeping control table, landing and staging under ``work``."""
     return ex.FeedExporter(spark, user_feed(spark, root), f"{work}/control", f"{work}/landing",
                            f"{work}/staging", FEED_SOURCE, seed_control=export_control(spark, root),
                            table_name="cdc_data.control_table")
@@ -46,7 +47,6 @@ def exporter(spark: SparkSession, root: str, work: str | None = None) -> ex.Feed
 def landing_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None
                    ) -> DataFrame:
     """New landing files as a stream, each row tagged with its batch file's counter."""
-    work = work or new_work_dir(spark, "exporter")
     src = csv_format.read_csv_stream(spark, landing, max_files_per_trigger=max_files_per_trigger)
     counter = F.regexp_extract(F.col("_metadata.file_name"), BATCH_NAME_PATTERN, 2)
     return src.withColumn(BATCH_ORDER, counter.cast("decimal(38,0)"))
