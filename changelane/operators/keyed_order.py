@@ -47,7 +47,7 @@ def order_value(df: DataFrame, col: str) -> Column:
 
 
 def assign_chunks(df: DataFrame, keys: Sequence[str], order_col: str,
-                  rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
+                  rows_per_chunk: int | None = DEFAULT_ROWS_PER_CHUNK,
                   max_chunks: int = DEFAULT_MAX_CHUNKS) -> DataFrame:
     """Add ``_chunk`` (0 for ordinary keys) and ``_hot`` (true for split keys).
 
@@ -55,6 +55,10 @@ def assign_chunks(df: DataFrame, keys: Sequence[str], order_col: str,
     value, so chunk numbers grow with the order column inside each key.
     """
     keys = list(keys)
+    if rows_per_chunk is None:
+        # Splitting turned off: every key is one chunk, and the edge and carry steps below
+        # reduce to empty relations that the optimizer removes.
+        return df.withColumn(CHUNK, F.lit(0).cast("long")).withColumn(HOT, F.lit(False))
     o = order_value(df, order_col)
     stats = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.min(o).alias("_lo"),
                                   F.max(o).alias("_hi"))

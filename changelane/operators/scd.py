@@ -127,7 +127,7 @@ def scd1_from_state(state: DataFrame, spec: ChangeSpec) -> DataFrame:
 
 def apply_scd2(df: DataFrame, spec: ChangeSpec, valid_from: str = "valid_from",
                valid_to: str = "valid_to",
-               rows_per_chunk: int = ko.DEFAULT_ROWS_PER_CHUNK,
+               rows_per_chunk: int | None = ko.DEFAULT_ROWS_PER_CHUNK,
                max_chunks: int = ko.DEFAULT_MAX_CHUNKS) -> DataFrame:
     """History: one row per version with ``valid_from`` and ``valid_to`` (null while open).
 

@@ -8,6 +8,8 @@ daily replay applies the whole log one arrival day at a time.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -102,17 +104,21 @@ def scd2_merge_batch(spark: SparkSession, root: str, work: str | None = None,
 def scd2_daily_arrival_replay(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Apply the log one UTC arrival day at a time onto the previous day's history.
 
-    The day list (one value per day) is the only thing collected. Each round appends its slice
-    to the kept log, recomputes the users it touches and writes the history version.
+    The day list (one value per day) is the only thing collected. A round reads that day's
+    arrivals and the changes kept so far straight from the log (arrival-time filters reach the
+    Parquet scan), re-applies only the touched users' affected tails, and writes the history as
+    a new version, which the next round reads back.
     """
     work = work or new_work_dir(spark, "scd2_daily_arrival_replay")
-    log = user_changes(spark, root).withColumn("_day", F.to_date("arrived_at"))
-    days = [r["_day"] for r in log.select("_day").distinct().orderBy("_day").collect()]
-    log.write.mode("overwrite").partitionBy("_day").parquet(f"{work}/arrivals")
+    log = user_changes(spark, root)
+    days = [r["_day"] for r in log.select(F.to_date("arrived_at").alias("_day")).distinct()
+            .orderBy("_day").collect()]
     history = None
     for i, day in enumerate(days, start=1):
-        batch = spark.read.parquet(f"{work}/arrivals").where(F.col("_day") == F.lit(day)).drop("_day")
-        kept = spark.read.parquet(f"{work}/arrivals").where(F.col("_day") <= F.lit(day)).drop("_day")
+        start = F.to_timestamp(F.lit(day.isoformat()))
+        end = F.to_timestamp(F.lit((day + timedelta(days=1)).isoformat()))
+        batch = log.where((F.col("arrived_at") >= start) & (F.col("arrived_at") < end))
+        kept = log.where(F.col("arrived_at") < end)
         merged = merge_scd2(history, kept, batch, SCD2_CITY_UNTRACKED_SPEC)
         history = spark.read.parquet(storage.write_version(merged, f"{work}/history", i))
     return history
