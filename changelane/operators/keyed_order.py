@@ -52,7 +52,9 @@ def assign_chunks(df: DataFrame, keys: Sequence[str], order_col: str,
     """Add ``_chunk`` (0 for ordinary keys) and ``_hot`` (true for split keys).
 
     A hot key with ``n`` rows is cut into ``ceil(n / size)`` equal-width ranges of its order
-    value, so chunk numbers grow with the order column inside each key.
+    value, so chunk numbers grow with the order column inside each key. Whether any key is hot
+    is settled first by one small job over the per-key counts; without hot keys the plan is a
+    plain window over ``key``.
     """
     keys = list(keys)
     if rows_per_chunk is None:
@@ -66,6 +68,10 @@ def assign_chunks(df: DataFrame, keys: Sequence[str], order_col: str,
     size = F.greatest(F.lit(rows_per_chunk).cast("double"), F.ceil(total / F.lit(max_chunks)))
     hot = (stats.where(F.col("_n") > size)
            .select(*keys, "_lo", "_hi", F.ceil(F.col("_n") / size).cast("long").alias("_pieces")))
+    if hot.isEmpty():
+        # No key is large enough to split (decided from the per-key counts alone): plain
+        # windows, and the edge and carry steps reduce to nothing.
+        return assign_chunks(df, keys, order_col, None)
     # At most max_chunks keys pass the filter above: safe to broadcast at any data size.
     out = df.join(F.broadcast(hot), keys, "left")
     width = (F.col("_hi") - F.col("_lo") + 1).cast("double")

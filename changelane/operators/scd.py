@@ -132,7 +132,9 @@ def apply_scd2(df: DataFrame, spec: ChangeSpec, valid_from: str = "valid_from",
     """History: one row per version with ``valid_from`` and ``valid_to`` (null while open).
 
     Both bounds have the type of the (first) sequence column. The plan shuffles the log once,
-    by ``(key, chunk)``; every window then shares that partitioning.
+    by ``(key, chunk)``; every window then shares that partitioning. Keys with more than
+    ``rows_per_chunk`` changes are split into sequence ranges (``keyed_order``);
+    ``rows_per_chunk=None`` turns splitting off for inputs known to be small per key.
     """
     log = prepare(df, spec)
     keys, seq = log.keys, log.seq

@@ -213,3 +213,61 @@ def q_register_feed_sources(spark: SparkSession, root: str, work: str | None = N
     path = storage.write_version(updated, control_root, version)
     storage.publish_table(spark, "cdc_data.export_control", path)
     return spark.read.parquet(path)
+
+
+# Reference SQL (DuckDB) used by the tests.
+_FEED_LOG_SQL = """
+  SELECT userid, name, city,
+         CASE WHEN _change_type = 'delete' THEN _commit_timestamp ELSE modifiedtime END AS modifiedtime,
+         _change_type = 'delete' AS del, _commit_version AS v
+  FROM user_feed WHERE _change_type <> 'update_preimage'
+"""
+FEED_INGEST_SCD1_SQL = f"""
+WITH log AS ({_FEED_LOG_SQL})
+SELECT userid, w.name AS name, w.city AS city, w.m AS modifiedtime FROM (
+  SELECT userid, arg_max({{'d': del, 'name': name, 'city': city, 'm': modifiedtime}},
+                         {{'m': modifiedtime, 'v': v}}) AS w
+  FROM log GROUP BY userid) WHERE NOT w.d
+"""
+FEED_INGEST_SCD2_SQL = f"""
+WITH log AS ({_FEED_LOG_SQL}),
+e AS (
+  SELECT *, CASE WHEN del OR lag(del, 1, true) OVER w
+                   OR name IS DISTINCT FROM lag(name) OVER w
+                   OR city IS DISTINCT FROM lag(city) OVER w
+                   OR modifiedtime IS DISTINCT FROM lag(modifiedtime) OVER w THEN 1 ELSE 0 END AS opens,
+         lead(modifiedtime) OVER w AS next_seq
+  FROM log WINDOW w AS (PARTITION BY userid ORDER BY modifiedtime, v)),
+r AS (
+  SELECT *, max(CASE WHEN opens = 1 THEN modifiedtime END) OVER (PARTITION BY userid
+              ORDER BY modifiedtime, v ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run_start,
+         lead(opens, 1, 1) OVER (PARTITION BY userid ORDER BY modifiedtime, v) AS closes
+  FROM e)
+SELECT userid, name, city, modifiedtime, run_start AS valid_from, next_seq AS valid_to
+FROM r WHERE closes = 1 AND NOT del
+"""
+FEED_EXPORT_BATCH_SQL = """
+SELECT userid, name, city,
+       CASE WHEN _change_type = 'delete' THEN _commit_timestamp ELSE modifiedtime END AS modifiedtime,
+       CASE _change_type WHEN 'update_postimage' THEN 'update' ELSE _change_type END AS operation
+FROM user_feed
+WHERE _change_type <> 'update_preimage' AND _commit_timestamp > TIMESTAMPTZ '2000-01-01 00:00:00+00'
+"""
+PENDING_CHANGES_LOOKUP_SQL = """
+WITH c AS (
+  SELECT lower(delta_table_name) AS src,
+         arg_max({'n': delta_table_name, 'b': processed_end_timestamp, 'f': change_data_feed_file_name},
+                 {'b': processed_end_timestamp, 'w': current_timestamp, 'n': delta_table_name,
+                  'f': change_data_feed_file_name}) AS r
+  FROM export_control GROUP BY 1),
+f AS (SELECT r.b AS bm FROM c WHERE src = 'cdc_data.user_feed')
+SELECT r.n AS delta_table_name, r.b AS processed_end_timestamp, r.f AS change_data_feed_file_name,
+       regexp_extract(r.f, '^(.*)_([0-9]+)\\.csv$', 1) || '_' ||
+       lpad(CAST(CAST(regexp_extract(r.f, '^(.*)_([0-9]+)\\.csv$', 2) AS HUGEINT) + 1 AS VARCHAR),
+            CAST(greatest(9, length(CAST(CAST(regexp_extract(r.f, '^(.*)_([0-9]+)\\.csv$', 2) AS HUGEINT) + 1
+                                          AS VARCHAR))) AS INTEGER), '0') || '.csv' AS next_file_name,
+       CASE WHEN src = 'cdc_data.user_feed' THEN
+         (SELECT count(*) FROM user_feed, f WHERE _change_type <> 'update_preimage'
+            AND (f.bm IS NULL OR _commit_timestamp > f.bm)) END AS pending_rows
+FROM c
+"""

@@ -177,3 +177,46 @@ DML_DELETE_WHERE_SQL = """
 SELECT DISTINCT userid, name, city, modifiedtime FROM user_snapshots
 WHERE snapshot_date = DATE '2025-09-30' AND NOT coalesce(city < 'M', false)
 """
+SNAPSHOT_CHANGE_COUNTS_SQL = """
+WITH s AS (SELECT DISTINCT snapshot_date, userid, name, city, modifiedtime FROM user_snapshots),
+d AS (SELECT snapshot_date, lag(snapshot_date) OVER (ORDER BY snapshot_date) AS prev
+      FROM (SELECT DISTINCT snapshot_date FROM s)),
+a AS (SELECT s.*, d.prev FROM s JOIN d USING (snapshot_date) WHERE d.prev IS NOT NULL),
+b AS (SELECT d.snapshot_date, s.userid, s.name, s.city, s.modifiedtime
+      FROM s JOIN d ON s.snapshot_date = d.prev)
+SELECT coalesce(a.snapshot_date, b.snapshot_date) AS snapshot_date,
+       count(*) FILTER (WHERE b.userid IS NULL) AS inserts,
+       count(*) FILTER (WHERE a.userid IS NOT NULL AND b.userid IS NOT NULL AND
+         (a.name IS DISTINCT FROM b.name OR a.city IS DISTINCT FROM b.city
+          OR a.modifiedtime IS DISTINCT FROM b.modifiedtime)) AS updates,
+       count(*) FILTER (WHERE a.userid IS NULL) AS deletes,
+       count(*) FILTER (WHERE a.userid IS NOT NULL AND b.userid IS NOT NULL AND NOT
+         (a.name IS DISTINCT FROM b.name OR a.city IS DISTINCT FROM b.city
+          OR a.modifiedtime IS DISTINCT FROM b.modifiedtime)) AS unchanged
+FROM a FULL OUTER JOIN b ON a.snapshot_date = b.snapshot_date AND a.userid = b.userid
+GROUP BY 1
+"""
+SNAPSHOT_HISTORY_SCD2_SQL = """
+WITH s AS (SELECT DISTINCT snapshot_date, userid, name, city, modifiedtime FROM user_snapshots),
+d AS (SELECT snapshot_date, lag(snapshot_date) OVER (ORDER BY snapshot_date) AS prev
+      FROM (SELECT DISTINCT snapshot_date FROM s)),
+gone AS (
+  SELECT d.snapshot_date, b.userid, NULL AS name, NULL AS city,
+         CAST(NULL AS TIMESTAMPTZ) AS modifiedtime, true AS del
+  FROM d JOIN s b ON b.snapshot_date = d.prev
+  WHERE NOT EXISTS (SELECT 1 FROM s a WHERE a.snapshot_date = d.snapshot_date AND a.userid = b.userid)),
+log AS (SELECT snapshot_date AS seq, userid, name, city, modifiedtime, false AS del FROM s
+        UNION ALL SELECT * FROM gone),
+e AS (
+  SELECT *, CASE WHEN del OR lag(del, 1, true) OVER w OR name IS DISTINCT FROM lag(name) OVER w
+                   OR city IS DISTINCT FROM lag(city) OVER w
+                   OR modifiedtime IS DISTINCT FROM lag(modifiedtime) OVER w THEN 1 ELSE 0 END AS opens,
+         lead(seq) OVER w AS next_seq
+  FROM log WINDOW w AS (PARTITION BY userid ORDER BY seq)),
+r AS (
+  SELECT *, max(CASE WHEN opens = 1 THEN seq END) OVER w AS run_start,
+         lead(opens, 1, 1) OVER w AS closes
+  FROM e WINDOW w AS (PARTITION BY userid ORDER BY seq))
+SELECT userid, name, city, modifiedtime, run_start AS valid_from, next_seq AS valid_to
+FROM r WHERE closes = 1 AND NOT del
+"""

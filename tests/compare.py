@@ -8,7 +8,7 @@ import pandas as pd
 
 
 def _cell(v):
-    if v is None:
+    if v is None or v is pd.NaT:
         return None
     if isinstance(v, float):
         if math.isnan(v):
