@@ -4,7 +4,9 @@ The export half (:mod:`changelane.plans.export`) publishes pending feed changes
 batches in a landing folder. The ingest half reads each new landing file once as a stream and
 applies every micro-batch to a current-state (SCD 1) and/or history (SCD 2) replica keyed by
 userid and sequenced by modifiedtime; equal modifiedtime values are ordered by the batch file's
-counter, i.e. by commit order. Deletes are recognised by operation ignoring case.
+counter, i.e. by commit order. Deletes are recognised by operation ignoring case. Rows without
+a modifiedtime cannot be ordered; the ingest sets them aside (next to its state) instead of
+applying them.
 """
 
 from __future__ import annotations
@@ -61,7 +63,8 @@ def ingest(spark: SparkSession, landing: str, work: str, scd1: bool = True, scd2
         declare_target(spark, t1, SCD1_DDL)
     if t2:
         declare_target(spark, t2, SCD2_DDL)
-    sink = ScdStreamSink(spark, f"{work}/state", INGEST_SPEC, scd1=t1, scd2=t2)
+    sink = ScdStreamSink(spark, f"{work}/state", INGEST_SPEC, scd1=t1, scd2=t2,
+                         set_aside_invalid=True)
     run_to_end(landing_stream(spark, landing, max_files_per_trigger), sink, f"{work}/checkpoint")
     return t1, t2
 
@@ -221,6 +224,7 @@ _FEED_LOG_SQL = """
          CASE WHEN _change_type = 'delete' THEN _commit_timestamp ELSE modifiedtime END AS modifiedtime,
          _change_type = 'delete' AS del, _commit_version AS v
   FROM user_feed WHERE _change_type <> 'update_preimage'
+    AND (_change_type = 'delete' OR modifiedtime IS NOT NULL)
 """
 FEED_INGEST_SCD1_SQL = f"""
 WITH log AS ({_FEED_LOG_SQL})
@@ -257,8 +261,9 @@ PENDING_CHANGES_LOOKUP_SQL = """
 WITH c AS (
   SELECT lower(delta_table_name) AS src,
          arg_max({'n': delta_table_name, 'b': processed_end_timestamp, 'f': change_data_feed_file_name},
-                 {'b': processed_end_timestamp, 'w': current_timestamp, 'n': delta_table_name,
-                  'f': change_data_feed_file_name}) AS r
+                 {'b': coalesce(processed_end_timestamp, TIMESTAMPTZ '0001-01-01 00:00:00+00'),
+                  'w': coalesce(current_timestamp, TIMESTAMPTZ '0001-01-01 00:00:00+00'),
+                  'n': delta_table_name, 'f': change_data_feed_file_name}) AS r
   FROM export_control GROUP BY 1),
 f AS (SELECT r.b AS bm FROM c WHERE src = 'cdc_data.user_feed')
 SELECT r.n AS delta_table_name, r.b AS processed_end_timestamp, r.f AS change_data_feed_file_name,
