@@ -276,3 +276,13 @@ SELECT r.n AS delta_table_name, r.b AS processed_end_timestamp, r.f AS change_da
             AND (f.bm IS NULL OR _commit_timestamp > f.bm)) END AS pending_rows
 FROM c
 """
+FEED_EXPORT_CATCHUP_SQL = """
+WITH p AS (SELECT * FROM user_feed WHERE _change_type <> 'update_preimage'
+             AND _commit_timestamp > TIMESTAMPTZ '2000-01-01 00:00:00+00'),
+v AS (SELECT _commit_version, CAST(ceil(dense_rank() OVER (ORDER BY _commit_version) / 1000.0) AS INT) AS round
+      FROM (SELECT DISTINCT _commit_version FROM p))
+SELECT round, 'cdf_cdc_data_user_feed_' || lpad(CAST(round AS VARCHAR), 9, '0') || '.csv' AS file_name,
+       min(p._commit_version) AS first_version, max(p._commit_version) AS last_version,
+       count(*) AS rows, max(_commit_timestamp) AS bookmark
+FROM p JOIN v USING (_commit_version) GROUP BY round
+"""

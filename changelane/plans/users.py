@@ -399,3 +399,14 @@ APPROX_DAILY_CHANGED_USERS_SQL = """
 SELECT CAST(arrived_at AS DATE) AS day, count(DISTINCT user_id) AS approx_users
 FROM user_changes GROUP BY 1
 """
+
+CHANGE_VOLUME_DAILY_SQL = f"""
+WITH late AS ({LATE_CHANGE_REPORT_SQL}),
+l AS (SELECT CAST(arrived_at AS DATE) AS day, operation, count(*) AS late_rows FROM late GROUP BY ALL),
+v AS (SELECT CAST(arrived_at AS DATE) AS day, operation, count(*) AS rows,
+             count(DISTINCT (user_id, sequence_num)) AS distinct_changes,
+             count(DISTINCT user_id) AS users
+      FROM user_changes GROUP BY ALL)
+SELECT v.day, v.operation, rows, distinct_changes, users, coalesce(late_rows, 0) AS late_rows
+FROM v LEFT JOIN l ON v.day = l.day AND v.operation = l.operation
+"""
