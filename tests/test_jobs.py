@@ -204,3 +204,42 @@ def test_upsert_spec_history_open_equals_current(spark, small):
     assert ordered(open_rows.collect()) == ordered(users.scd1_upserts(spark, small).collect())
     spec = ChangeSpec(["user_id"], "sequence_num", except_columns=["sequence_num"])
     assert apply_scd1(spark.read.parquet(f"{small}/user_upserts.parquet"), spec).count() == open_rows.count()
+
+
+def test_append_only_stream_stops(spark, small, workdir):
+    from pyspark.errors import StreamingQueryException
+
+    from changelane.streaming.append_only import watch
+
+    feed = spark.read.parquet(f"{small}/user_feed.parquet")
+    src = f"{workdir}/feed"
+    feed.where("_change_type = 'insert'").write.mode("append").parquet(src)
+    stream = spark.readStream.schema(feed.schema).parquet(src)
+    watch(stream, f"{workdir}/checkpoint")
+    first_bad = feed.where("_change_type <> 'insert'").agg(F.min("_commit_version")).collect()[0][0]
+    feed.where("_change_type <> 'insert'").write.mode("append").parquet(src)
+    with pytest.raises(StreamingQueryException, match=f"commit version {first_bad}"):
+        watch(stream, f"{workdir}/checkpoint")
+
+
+def test_edit_lag_quantiles_within_rank_bounds(spark, small):
+    feed = spark.read.parquet(f"{small}/user_feed.parquet")
+    got = fd.edit_lag_quantiles(feed).collect()[0]
+    lags = sorted(r[0] for r in feed.where(F.col("_change_type").isin("insert", "update_postimage"))
+                  .select(fd.edit_lag_seconds(feed)).collect() if r[0] is not None)
+    n = len(lags)
+    for q, v in zip([0.5, 0.9, 0.99], got):
+        lo = lags[max(0, int((q - 0.01) * n) - 1)]
+        hi = lags[min(n - 1, int((q + 0.01) * n))]
+        assert lo <= v <= hi
+
+
+def test_history_consistency_finds_problems(spark):
+    hist = spark.createDataFrame(
+        [(1, "a", "x", 1, 5), (1, "b", "x", 4, None), (2, "c", "y", 1, None), (3, "d", "z", 2, None)],
+        "user_id BIGINT, name STRING, city STRING, valid_from BIGINT, valid_to BIGINT")
+    cur = spark.createDataFrame([(1, "b", "x"), (2, "c", "other"), (4, "e", None)],
+                                "user_id BIGINT, name STRING, city STRING")
+    got = sorted((r[0], r[1], r[2]) for r in users.history_consistency(hist, cur).collect())
+    assert got == [(1, "overlap", 4), (2, "values_differ", 1), (3, "only_in_history", 2),
+                   (4, "only_in_current", None)]
