@@ -122,13 +122,13 @@ def q_feed_ingest_scd2(spark: SparkSession, root: str, work: str | None = None,
     return scd2_columns(read_target(spark, t2))
 
 
-def q_feed_replication(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
-    """Export everything pending, then one stream feeding both replicas; returns the
-    current-state replica (the history replica is written beside it)."""
+def q_feed_replication(spark: SparkSession, root: str, work: str | None = None,
+                       max_commits: int = 1000) -> DataFrame:
+    """Export everything pending (bounded batches, as often as changes are pending), then one
+    stream feeding both replicas from each micro-batch; returns the current-state replica (the
+    history replica is written beside it, as table cdc_data.customer_silver_scd_type_2)."""
     work = work or new_work_dir(spark, "feed_replication")
-    exp = exporter(spark, root, work)
-    while exp.export_once() is not None:
-        pass
+    exporter(spark, root, work).catch_up(max_commits)
     t1, _ = ingest(spark, f"{work}/landing", f"{work}/ingest")
     return scd1_columns(read_target(spark, t1))
 
@@ -155,11 +155,13 @@ def q_replica_reconcile(spark: SparkSession, root: str, work: str | None = None)
     return reconcile(replica, fd.state_as_of_version(feed), feed)
 
 
-def q_feed_csv_roundtrip(spark: SparkSession, root: str, work: str | None = None, files: int = 4) -> DataFrame:
-    """Write the feed's change log as CSV batches and read them back as a stream of files."""
+def q_feed_csv_roundtrip(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Write the feed's change log as CSV batches and read them back as a stream of files.
+
+    The log is range-partitioned by its ordering, so the number of files grows with the data;
+    writer and reader share one schema and option set."""
     work = work or new_work_dir(spark, "feed_csv_roundtrip")
-    log = fd.feed_to_change_log(user_feed(spark, root))
-    csv_format.write_csv(log.repartition(files), f"{work}/batches")
+    csv_format.write_csv(fd.feed_to_change_log(user_feed(spark, root)), f"{work}/batches")
     stream = csv_format.read_csv_stream(spark, f"{work}/batches")
     q = (stream.writeStream.format("parquet").option("path", f"{work}/readback")
          .option("checkpointLocation", f"{work}/readback_checkpoint")
@@ -168,24 +170,6 @@ def q_feed_csv_roundtrip(spark: SparkSession, root: str, work: str | None = None
     return spark.read.parquet(f"{work}/readback")
 
 
-def replica_from_feed(feed: DataFrame, key: str) -> DataFrame:
-    """Current-state copy of a table from its change feed through the export's change-log
-    form: pre-images dropped, deletes stamped with their commit time, latest modifiedtime wins
-    (later commit on ties), deletes recognised ignoring case."""
-    payload = [c for c in feed.columns if c not in (fd.TYPE, fd.VERSION, fd.COMMIT_TS)]
-    op = F.when(F.col(fd.TYPE) == "update_postimage", F.lit("update")).otherwise(F.col(fd.TYPE))
-    mtime = F.when(F.col(fd.TYPE) == "delete", F.col(fd.COMMIT_TS)).otherwise(F.col("modifiedtime"))
-    log = (feed.where(F.col(fd.TYPE) != "update_preimage")
-           .select(*[mtime.alias(c) if c == "modifiedtime" else F.col(c) for c in payload],
-                   op.alias("operation"), F.col(fd.VERSION)))
-    spec = ChangeSpec(keys=[key], sequence_by=["modifiedtime", fd.VERSION],
-                      apply_as_deletes="lower(operation) = 'delete'",
-                      except_columns=["operation", fd.VERSION])
-    from changelane.operators.scd import apply_scd1
-
-    return apply_scd1(log, spec).select(*payload)
-
-
 def q_pending_changes_lookup(spark: SparkSession, root: str) -> DataFrame:
     """Per registered source: bookmark, next batch name and rows waiting for export."""
     return ex.pending_lookup(export_control(spark, root), user_feed(spark, root), FEED_SOURCE)
