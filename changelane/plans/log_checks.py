@@ -71,9 +71,9 @@ def q_change_log_checks(spark: SparkSession, root: str, work: str | None = None)
     work = work or new_work_dir(spark, "change_log_checks")
     log = user_changes(spark, root)
     flagged = flag_rows(log)
-    flagged.where(quarantine_condition()).write.mode("overwrite").parquet(f"{work}/quarantine")
+    flagged.where(quarantine_condition()).write.parquet(f"{work}/quarantine")
     clean = flagged.where(~quarantine_condition()).select(*log.columns)
-    apply_scd1(clean, SCD1_SPEC).write.mode("overwrite").parquet(f"{work}/current")
+    apply_scd1(clean, SCD1_SPEC).write.parquet(f"{work}/current")
     return check_counts(log)
 
 

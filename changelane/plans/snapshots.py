@@ -93,7 +93,7 @@ def table_on(snaps: DataFrame, date: str) -> DataFrame:
 def run_statement(spark: SparkSession, work: str, after: DataFrame, changes: DataFrame) -> DataFrame:
     """Record the statement's change rows under its commit version, then write the new table
     version; returns the table after the statement."""
-    changes.write.mode("overwrite").partitionBy("_commit_version").parquet(f"{work}/changes")
+    changes.write.partitionBy("_commit_version").parquet(f"{work}/changes")
     path = storage.write_version(after, f"{work}/table", 1)
     return spark.read.parquet(path)
 

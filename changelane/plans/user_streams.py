@@ -91,8 +91,8 @@ def scd2_merge_batch(spark: SparkSession, root: str, work: str | None = None,
     log = user_changes(spark, root)
     c = F.to_timestamp(F.lit(cutoff))
     before, batch = log.where(F.col("arrived_at") < c), log.where(F.col("arrived_at") >= c)
-    before.write.mode("overwrite").parquet(f"{work}/log/part-1")
-    batch.write.mode("overwrite").parquet(f"{work}/log/part-2")
+    before.write.parquet(f"{work}/log/part-1")
+    batch.write.parquet(f"{work}/log/part-2")
     hist0 = apply_scd2(spark.read.parquet(f"{work}/log/part-1"), SCD2_CITY_UNTRACKED_SPEC)
     h0 = storage.write_version(hist0, f"{work}/history", 1)
     kept = spark.read.parquet(f"{work}/log/part-1", f"{work}/log/part-2")

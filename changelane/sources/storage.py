@@ -2,11 +2,15 @@
 
 Jobs publish tables as numbered version folders under a root: a version is complete once its
 ``_SUCCESS`` marker exists, so a crash mid-write leaves the previous version in force, and a
-catalog table is pointed at the new folder only after it is complete.
+catalog table is pointed at the new folder only after it is complete. Each write attempt gets
+its own folder, so no step ever deletes or overwrites earlier output.
 """
 
 from __future__ import annotations
 
+import re
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -68,37 +72,63 @@ def read_text(spark: SparkSession, path: str) -> str | None:
     return str(data)
 
 
-def version_dir(root: str, version: int) -> str:
-    return f"{root.rstrip('/')}/v{version:012d}"
+def _attempt_dir(root: str, version: int) -> str:
+    return f"{root.rstrip('/')}/v{version:012d}-{uuid.uuid4().hex[:12]}"
 
 
-def versions(spark: SparkSession, root: str) -> list[int]:
-    """Complete versions under ``root`` in increasing order."""
-    out = []
+def _version_of(name: str) -> int | None:
+    m = re.fullmatch(r"v([0-9]{12})(-[0-9a-f]+)?", name)
+    return int(m.group(1)) if m else None
+
+
+def complete_versions(spark: SparkSession, root: str) -> dict[int, str]:
+    """Complete versions under ``root``: version number -> folder of one complete attempt.
+
+    Every write of a version goes to a fresh attempt folder and is complete once its
+    ``_SUCCESS`` marker exists. Attempts of one version hold the same rows (a replay recomputes
+    from the same inputs), so any complete one serves; nothing is ever deleted.
+    """
+    out: dict[int, str] = {}
     for name in list_names(spark, root):
-        if name.startswith("v") and name[1:].isdigit() and exists(spark, f"{root}/{name}/_SUCCESS"):
-            out.append(int(name[1:]))
+        v = _version_of(name)
+        if v is not None and v not in out and exists(spark, f"{root}/{name}/_SUCCESS"):
+            out[v] = f"{root.rstrip('/')}/{name}"
     return out
 
 
+def versions(spark: SparkSession, root: str) -> list[int]:
+    """Complete versions under ``root`` in increasing order."""
+    return sorted(complete_versions(spark, root))
+
+
+def version_dir(spark: SparkSession, root: str, version: int) -> str:
+    return complete_versions(spark, root)[version]
+
+
 def latest_version(spark: SparkSession, root: str, below: int | None = None) -> int | None:
     vs = [v for v in versions(spark, root) if below is None or v < below]
     return vs[-1] if vs else None
 
 
 def read_latest(spark: SparkSession, root: str, below: int | None = None) -> DataFrame | None:
-    v = latest_version(spark, root, below)
-    return None if v is None else spark.read.parquet(version_dir(root, v))
+    done = complete_versions(spark, root)
+    vs = [v for v in done if below is None or v < below]
+    return spark.read.parquet(done[max(vs)]) if vs else None
 
 
 def write_version(df: DataFrame, root: str, version: int) -> str:
-    """Write ``df`` as version ``version`` (overwrite, so a replay of the same version is
-    idempotent) and return its folder."""
-    path = version_dir(root, version)
-    df.write.mode("overwrite").parquet(path)
+    """Write ``df`` as version ``version`` into a fresh attempt folder and return it. A replay
+    of the same version writes another attempt beside the first instead of replacing it."""
+    path = _attempt_dir(root, version)
+    df.write.mode("errorifexists").parquet(path)
     return path
 
 
+def fresh_dir(parent: str, name: str) -> str:
+    """A new, uniquely named folder path under ``parent`` for one write attempt."""
+    return f"{parent.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+
+
 def publish_table(spark: SparkSession, name: str, path: str, comment: str | None = None,
                   properties: dict[str, str] | None = None) -> None:
     """Point catalog table ``name`` at ``path`` (creating the table and namespace if absent)."""
