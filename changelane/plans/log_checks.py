@@ -52,8 +52,10 @@ def orphan_deletes(clean: DataFrame) -> DataFrame:
     return nb.where(F.col("_d") & (F.col("_prev").isNull() | F.col("_prev._d")))
 
 
-def check_counts(log: DataFrame) -> DataFrame:
-    flagged = flag_rows(log)
+def check_counts(log: DataFrame, flagged: DataFrame | None = None) -> DataFrame:
+    """The six checks as (check, rows). ``flagged`` may pass rows already flagged (for example
+    read back from storage) so the conflict grouping is not computed again."""
+    flagged = flagged if flagged is not None else flag_rows(log)
     counts = flagged.agg(*[F.count_if(F.col(c)).alias(c) for c in CHECKS[:4]])
     data_cols = log.columns
     repeated = (log.groupBy(*data_cols).agg(F.count(F.lit(1)).alias("_n"))
@@ -67,14 +69,18 @@ def check_counts(log: DataFrame) -> DataFrame:
 
 
 def q_change_log_checks(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
-    """Run the checks, write failing rows to a quarantine table and apply the remaining rows."""
+    """Run the checks, write failing rows to a quarantine table and apply the remaining rows.
+
+    The flagged log is written once and read back by the quarantine, the apply and the counts.
+    """
     work = work or new_work_dir(spark, "change_log_checks")
     log = user_changes(spark, root)
-    flagged = flag_rows(log)
+    flag_rows(log).write.parquet(f"{work}/flagged")
+    flagged = spark.read.parquet(f"{work}/flagged")
     flagged.where(quarantine_condition()).write.parquet(f"{work}/quarantine")
     clean = flagged.where(~quarantine_condition()).select(*log.columns)
     apply_scd1(clean, SCD1_SPEC).write.parquet(f"{work}/current")
-    return check_counts(log)
+    return check_counts(flagged.select(*log.columns), flagged)
 
 
 CHANGE_LOG_CHECKS_SQL = """
