@@ -59,7 +59,7 @@ def commit_summary(feed: DataFrame) -> DataFrame:
 
 
 def non_insert_commits(feed: DataFrame) -> DataFrame:
-    """Commits holding any change other than an insert (they break an append-only contract)."""
+    """Commits holding any change other than an insert (they break an append-only requirement)."""
     t = F.col(TYPE)
     return (feed.where(t != "insert").groupBy(VERSION).agg(
         F.max(COMMIT_TS).alias(COMMIT_TS),
