@@ -286,3 +286,25 @@ SELECT round, 'cdf_cdc_data_user_feed_' || lpad(CAST(round AS VARCHAR), 9, '0')
        count(*) AS rows, max(_commit_timestamp) AS bookmark
 FROM p JOIN v USING (_commit_version) GROUP BY round
 """
+REPLICA_RECONCILE_SQL = f"""
+WITH r AS ({FEED_INGEST_SCD1_SQL}),
+s AS (
+  SELECT userid, l.name AS name, l.city AS city, l.modifiedtime AS modifiedtime FROM (
+    SELECT userid, arg_max({{'d': _change_type = 'delete', 'name': name, 'city': city,
+                            'modifiedtime': modifiedtime}}, _commit_version) AS l
+    FROM user_feed WHERE _change_type <> 'update_preimage' GROUP BY userid) WHERE NOT l.d),
+x AS (SELECT userid, _commit_version AS v, modifiedtime AS m, _change_type AS t
+      FROM user_feed WHERE _change_type <> 'update_preimage'),
+b AS (SELECT DISTINCT userid FROM (
+        SELECT *, max(m) OVER (PARTITION BY userid ORDER BY v
+                               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS pm FROM x)
+      WHERE t IN ('insert', 'update_postimage') AND m < pm),
+d AS (
+  SELECT coalesce(r.userid, s.userid) AS userid,
+         CASE WHEN r.userid IS NULL THEN 'missing_in_replica'
+              WHEN s.userid IS NULL THEN 'extra_in_replica' ELSE 'values_differ' END AS issue
+  FROM r FULL OUTER JOIN s ON r.userid = s.userid
+  WHERE r.userid IS NULL OR s.userid IS NULL OR r.name IS DISTINCT FROM s.name
+     OR r.city IS DISTINCT FROM s.city OR r.modifiedtime IS DISTINCT FROM s.modifiedtime)
+SELECT d.userid, d.issue, b.userid IS NOT NULL AS backdated FROM d LEFT JOIN b ON d.userid = b.userid
+"""
