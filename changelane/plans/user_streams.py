@@ -14,8 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changelane.operators.scd import ChangeSpec, apply_scd1, apply_scd2
-from changelane.plans.users import (KEY, SCD1_SPEC, SCD2_CITY_UNTRACKED_SPEC,
-                                    UPSERTS_SCD1_SPEC, UPSERTS_SCD2_SPEC)
+from changelane.plans.users import KEY, SCD1_SPEC, SCD2_CITY_UNTRACKED_SPEC
 from changelane.session import new_work_dir
 from changelane.sources import storage
 from changelane.sources.tables import user_changes
