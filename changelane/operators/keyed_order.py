@@ -46,21 +46,21 @@ def order_value(df: DataFrame, col: str) -> Column:
     return c.cast("long")
 
 
-def assign_chunks(df: DataFrame, keys: Sequence[str], order_col: str,
-                  rows_per_chunk: int | None = DEFAULT_ROWS_PER_CHUNK,
-                  max_chunks: int = DEFAULT_MAX_CHUNKS) -> DataFrame:
+def split_keys(df: DataFrame, keys: Sequence[str], order_col: str,
+               rows_per_chunk: int | None = DEFAULT_ROWS_PER_CHUNK,
+               max_chunks: int = DEFAULT_MAX_CHUNKS) -> tuple[DataFrame, bool]:
     """Add ``_chunk`` (0 for ordinary keys) and ``_hot`` (true for split keys).
 
     A hot key with ``n`` rows is cut into ``ceil(n / size)`` equal-width ranges of its order
     value, so chunk numbers grow with the order column inside each key. Whether any key is hot
     is settled first by one small job over the per-key counts; without hot keys the plan is a
-    plain window over ``key``.
+    plain window over ``key``. Returns the DataFrame and whether any key was split.
     """
     keys = list(keys)
     if rows_per_chunk is None:
         # Splitting turned off: every key is one chunk, and the edge and carry steps below
         # reduce to empty relations that the optimizer removes.
-        return df.withColumn(CHUNK, F.lit(0).cast("long")).withColumn(HOT, F.lit(False))
+        return df.withColumn(CHUNK, F.lit(0).cast("long")).withColumn(HOT, F.lit(False)), False
     o = order_value(df, order_col)
     stats = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.min(o).alias("_lo"),
                                   F.max(o).alias("_hi"))
@@ -71,7 +71,7 @@ def assign_chunks(df: DataFrame, keys: Sequence[str], order_col: str,
     if hot.isEmpty():
         # No key is large enough to split (decided from the per-key counts alone): plain
         # windows, and the edge and carry steps reduce to nothing.
-        return assign_chunks(df, keys, order_col, None)
+        return split_keys(df, keys, order_col, None)
     # At most max_chunks keys pass the filter above: safe to broadcast at any data size.
     out = df.join(F.broadcast(hot), keys, "left")
     width = (F.col("_hi") - F.col("_lo") + 1).cast("double")
@@ -80,7 +80,14 @@ def assign_chunks(df: DataFrame, keys: Sequence[str], order_col: str,
         F.least(F.greatest(piece, F.lit(0)), F.col("_pieces") - 1)).cast("long")
     return (out.withColumn(CHUNK, chunk)
             .withColumn(HOT, F.col("_pieces").isNotNull())
-            .drop("_lo", "_hi", "_pieces"))
+            .drop("_lo", "_hi", "_pieces")), True
+
+
+def assign_chunks(df: DataFrame, keys: Sequence[str], order_col: str,
+                  rows_per_chunk: int | None = DEFAULT_ROWS_PER_CHUNK,
+                  max_chunks: int = DEFAULT_MAX_CHUNKS) -> DataFrame:
+    """:func:`split_keys` without the flag."""
+    return split_keys(df, keys, order_col, rows_per_chunk, max_chunks)[0]
 
 
 def chunk_window(keys: Sequence[str], order: Sequence[Column | str]):
@@ -89,18 +96,23 @@ def chunk_window(keys: Sequence[str], order: Sequence[Column | str]):
 
 def with_neighbors(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str],
                    fields: Sequence[str], prev_name: str = "_prev",
-                   next_name: str = "_next", edges_of: DataFrame | None = None) -> DataFrame:
+                   next_name: str = "_next", edges_of: DataFrame | None = None,
+                   split: bool = True) -> DataFrame:
     """Add structs ``_prev`` and ``_next`` holding ``order_cols + fields`` of the adjacent rows.
 
     ``df`` must carry ``_chunk``/``_hot`` from :func:`assign_chunks` and hold one row per
     ``keys + order_cols``. The first row of a key has a null ``_prev``; the last a null ``_next``.
     ``edges_of`` may name an earlier form of ``df`` that still holds exact repeats; the chunk
     edges are minima and maxima, which repeats do not change, and taking them before the
-    window lets the aggregate combine rows before its shuffle.
+    window lets the aggregate combine rows before its shuffle. With ``split=False`` (no key was
+    split) the edge repair is left out of the plan.
     """
     keys = list(keys)
     cols = list(order_cols) + [f for f in fields if f not in order_cols]
     s = F.struct(*[F.col(c) for c in cols])
+    if not split:
+        w = chunk_window(keys, order_cols)
+        return df.withColumn(prev_name, F.lag(s).over(w)).withColumn(next_name, F.lead(s).over(w))
     # First and last row of every chunk of a hot key: at most a few rows per chunk.
     edges = ((edges_of if edges_of is not None else df).where(F.col(HOT))
              .groupBy(*keys, CHUNK)
@@ -132,7 +144,7 @@ def running_max_carry(df: DataFrame, keys: Sequence[str], value_col: str,
 
 def with_chunk_carry(df: DataFrame, keys: Sequence[str], summary_of: DataFrame, value_col: str,
                      local_col: str, out_col: str, agg: str = "max",
-                     descending: bool = False) -> DataFrame:
+                     descending: bool = False, split: bool = True) -> DataFrame:
     """Fill ``out_col`` = ``local_col`` or, where null, the aggregate (``max`` or ``min``) of
     ``value_col`` over the key's earlier chunks (later chunks with ``descending``).
 
@@ -141,6 +153,8 @@ def with_chunk_carry(df: DataFrame, keys: Sequence[str], summary_of: DataFrame,
     key; the join is on ``(key, chunk)``, which windowed input is already partitioned by, so the
     large side is not shuffled again.
     """
+    if not split:
+        return df.withColumn(out_col, F.col(local_col))
     keys = list(keys)
     fn = F.max if agg == "max" else F.min
     per_chunk = (summary_of.where(F.col(HOT)).groupBy(*keys, CHUNK)

@@ -139,7 +139,7 @@ def apply_scd2(df: DataFrame, spec: ChangeSpec, valid_from: str = "valid_from",
     log = prepare(df, spec)
     keys, seq = log.keys, log.seq
     seq0 = seq[0]
-    chunked = ko.assign_chunks(log.df, keys, seq0, rows_per_chunk, max_chunks)
+    chunked, split = ko.split_keys(log.df, keys, seq0, rows_per_chunk, max_chunks)
     full = F.struct(*[F.col(c) for c in [*seq, DEL, *[p for p in log.payload if p not in seq]]])
     w = ko.chunk_window(keys, seq)
     seq_struct = F.struct(*[F.col(s) for s in seq])
@@ -152,7 +152,7 @@ def apply_scd2(df: DataFrame, spec: ChangeSpec, valid_from: str = "valid_from",
                  "two different changes share one key and sequence"))).otherwise(same_seq))
              .where(~F.col("_dup")).drop("_dup"))
     fields = [DEL, *log.tracked]
-    nb = ko.with_neighbors(dedup, keys, seq, fields, edges_of=chunked)
+    nb = ko.with_neighbors(dedup, keys, seq, fields, edges_of=chunked, split=split)
 
     def differs(other: str) -> Column:
         """True when a tracked column of the neighbour ``other`` differs from this row."""
@@ -173,7 +173,7 @@ def apply_scd2(df: DataFrame, spec: ChangeSpec, valid_from: str = "valid_from",
             .withColumn("_valid_to", F.when(ends, F.col(f"_next.{seq0}"))))
     closing = scan.where(F.col("_closes"))
     out = ko.with_chunk_carry(closing, keys, summary_of=scan, value_col="_open_seq",
-                              local_col="_local_start", out_col="_valid_from")
+                              local_col="_local_start", out_col="_valid_from", split=split)
     return out.select(*[F.col(k) for k in keys], *[F.col(c) for c in log.payload],
                       F.col("_valid_from").alias(valid_from),
                       F.col("_valid_to").alias(valid_to))
