@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Batch label format: 24-hour clock, zero-padded, no separators that need quoting in a path.
@@ -11,6 +11,23 @@ LABEL_FORMAT = "yyyy-MM-dd_HH-mm-ss"
 MICROS_TEXT_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 
+def _session_zone() -> str:
+    spark = SparkSession.getActiveSession()
+    return spark.conf.get("spark.sql.session.timeZone") if spark else "UTC"
+
+
+def utc_wall(ts: Column) -> Column:
+    """A timestamp whose wall clock in the session time zone reads as ``ts`` in UTC, so that
+    dates and formatted text come out in UTC whatever the session time zone."""
+    zone = _session_zone()
+    return ts if zone in ("UTC", "Z", "Etc/UTC", "GMT") else F.to_utc_timestamp(ts, zone)
+
+
+def utc_date(ts: Column) -> Column:
+    """The UTC calendar date of ``ts``."""
+    return F.to_date(utc_wall(ts))
+
+
 def epoch_seconds(ts: Column) -> Column:
     """Whole seconds since 1970-01-01T00:00:00Z, rounded down (also before 1970)."""
     micros = F.unix_micros(ts.cast("timestamp"))
@@ -18,15 +35,20 @@ def epoch_seconds(ts: Column) -> Column:
 
 
 def batch_label(ts: Column) -> Column:
-    return F.date_format(ts, LABEL_FORMAT)
+    """``ts`` in UTC as yyyy-MM-dd_HH-mm-ss."""
+    return F.date_format(utc_wall(ts), LABEL_FORMAT)
 
 
 def parse_label(label: Column) -> Column:
-    return F.to_timestamp(label, LABEL_FORMAT)
+    """A batch label read back as a UTC time."""
+    parsed = F.to_timestamp(label, LABEL_FORMAT)
+    zone = _session_zone()
+    return parsed if zone in ("UTC", "Z", "Etc/UTC", "GMT") else F.from_utc_timestamp(parsed, zone)
 
 
 def micros_text(ts: Column) -> Column:
-    return F.date_format(ts, MICROS_TEXT_FORMAT)
+    """``ts`` in UTC with microseconds."""
+    return F.date_format(utc_wall(ts), MICROS_TEXT_FORMAT)
 
 
 def parse_time_text(text: Column) -> Column:

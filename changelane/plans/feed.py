@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from changelane.functions import timestamps as ts
+from changelane.functions.timestamps import utc_date
 from changelane.operators import keyed_order as ko
 from changelane.operators.scd import ChangeSpec, apply_scd2
 from changelane.sources.tables import user_feed
@@ -145,9 +146,10 @@ def live_users_daily(feed: DataFrame) -> DataFrame:
     nb = ko.with_neighbors(distinct, [KEY], [VERSION], ["_live"], edges_of=chunked)
     was = F.coalesce(F.col("_prev._live"), F.lit(False))
     delta = F.col("_live").cast("int") - was.cast("int")
-    per_day = (nb.groupBy(F.to_date(COMMIT_TS).alias("day"))
+    per_day = (nb.groupBy(utc_date(F.col(COMMIT_TS)).alias("day"))
                .agg(F.sum(delta).alias("_delta"), F.count(F.lit(1)).alias("changes")))
-    bounds = rows.agg(F.min(F.to_date(COMMIT_TS)).alias("_lo"), F.max(F.to_date(COMMIT_TS)).alias("_hi"))
+    day = utc_date(F.col(COMMIT_TS))
+    bounds = rows.agg(F.min(day).alias("_lo"), F.max(day).alias("_hi"))
     days = bounds.select(F.explode(F.sequence("_lo", "_hi")).alias("day"))
     # One row per calendar day: the running sum needs them in order, in a single small task.
     w = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)

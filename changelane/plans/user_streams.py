@@ -13,6 +13,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from changelane.functions.timestamps import utc_date
 from changelane.operators.scd import ChangeSpec, apply_scd1, apply_scd2
 from changelane.plans.users import KEY, SCD1_SPEC, SCD2_CITY_UNTRACKED_SPEC
 from changelane.session import new_work_dir
@@ -110,12 +111,12 @@ def scd2_daily_arrival_replay(spark: SparkSession, root: str, work: str | None =
     """
     work = work or new_work_dir(spark, "scd2_daily_arrival_replay")
     log = user_changes(spark, root)
-    days = [r["_day"] for r in log.select(F.to_date("arrived_at").alias("_day")).distinct()
+    days = [r["_day"] for r in log.select(utc_date(F.col("arrived_at")).alias("_day")).distinct()
             .orderBy("_day").collect()]
     history = None
     for i, day in enumerate(days, start=1):
-        start = F.to_timestamp(F.lit(day.isoformat()))
-        end = F.to_timestamp(F.lit((day + timedelta(days=1)).isoformat()))
+        start = F.to_timestamp(F.lit(f"{day.isoformat()}T00:00:00Z"))
+        end = F.to_timestamp(F.lit(f"{(day + timedelta(days=1)).isoformat()}T00:00:00Z"))
         batch = log.where((F.col("arrived_at") >= start) & (F.col("arrived_at") < end))
         kept = log.where(F.col("arrived_at") < end)
         merged = merge_scd2(history, kept, batch, SCD2_CITY_UNTRACKED_SPEC)

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from changelane.functions.timestamps import utc_date
 from changelane.operators import keyed_order as ko
 from changelane.operators.scd import ChangeSpec, apply_scd1, apply_scd2
 from changelane.session import new_work_dir
@@ -185,12 +186,12 @@ def late_change_report(spark: SparkSession, root: str) -> DataFrame:
 def change_volume_daily(spark: SparkSession, root: str) -> DataFrame:
     """Daily arrival volume by operation, with distinct changes, users and late changes."""
     log = user_changes(spark, root)
-    day = F.to_date("arrived_at").alias("day")
+    day = utc_date(F.col("arrived_at")).alias("day")
     vol = (log.groupBy(day, "operation").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_distinct(KEY, SEQ).alias("distinct_changes"),
         F.count_distinct(KEY).alias("users")))
-    late = (late_changes(log).groupBy(F.to_date("arrived_at").alias("day"), "operation")
+    late = (late_changes(log).groupBy(utc_date(F.col("arrived_at")).alias("day"), "operation")
             .agg(F.count(F.lit(1)).alias("late_rows")))
     return (vol.join(late, ["day", "operation"], "left")
             .select("day", "operation", "rows", "distinct_changes", "users",
@@ -199,7 +200,7 @@ def change_volume_daily(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_daily_changed_users(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct users per arrival day (HyperLogLog++, relative error ``rsd``)."""
-    return (user_changes(spark, root).groupBy(F.to_date("arrived_at").alias("day"))
+    return (user_changes(spark, root).groupBy(utc_date(F.col("arrived_at")).alias("day"))
             .agg(F.approx_count_distinct(KEY, rsd).alias("approx_users")))
 
 
