@@ -243,3 +243,23 @@ def test_history_consistency_finds_problems(spark):
     got = sorted((r[0], r[1], r[2]) for r in users.history_consistency(hist, cur).collect())
     assert got == [(1, "overlap", 4), (2, "values_differ", 1), (3, "only_in_history", 2),
                    (4, "only_in_current", None)]
+
+
+def test_utc_labels_in_any_session_zone(spark):
+    from changelane.functions.timestamps import batch_label, micros_text, parse_label, utc_date
+
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+        df = spark.createDataFrame([("2024-12-31T20:30:15.123456Z",)], "t STRING").select(
+            F.to_timestamp("t").alias("t"))
+        row = df.select(batch_label(F.col("t")).alias("l"), micros_text(F.col("t")).alias("m"),
+                        utc_date(F.col("t")).alias("d"),
+                        (F.unix_micros(parse_label(batch_label(F.col("t"))))).alias("p")).collect()[0]
+        assert row["l"] == "2024-12-31_20-30-15"
+        assert row["m"] == "2024-12-31 20:30:15.123456"
+        assert row["d"] == dt.date(2024, 12, 31)
+        assert row["p"] == int(dt.datetime(2024, 12, 31, 20, 30, 15,
+                                           tzinfo=dt.timezone.utc).timestamp()) * 1_000_000
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
