@@ -27,8 +27,8 @@ def random_log(seed: int, keys: int = 5, per_key: int = 25):
     return data
 
 
-@pytest.mark.parametrize("seed", [11, 12, 13, 14])
-def test_merge_in_batches_equals_one_pass(spark, seed):
+@pytest.mark.parametrize("seed,split", [(11, 2_000_000), (12, 2_000_000), (13, 4), (14, 4)])
+def test_merge_in_batches_equals_one_pass(spark, seed, split):
     data = random_log(seed)
     rnd = random.Random(seed)
     cuts = sorted(rnd.sample(range(1, len(data)), 3))
@@ -37,7 +37,8 @@ def test_merge_in_batches_equals_one_pass(spark, seed):
     for batch in batches:
         seen += batch
         log = spark.createDataFrame(seen, EDGE_SCHEMA)
-        merged = merge_scd2(history, log, spark.createDataFrame(batch, EDGE_SCHEMA), EDGE_SPEC)
+        merged = merge_scd2(history, log, spark.createDataFrame(batch, EDGE_SCHEMA), EDGE_SPEC,
+                            rows_per_chunk=split)
         history = spark.createDataFrame(merged.collect(), merged.schema)
         assert rows(history, "k", "tracked", "untracked", "valid_from", "valid_to") == replay(seen)
 
