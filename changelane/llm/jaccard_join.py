@@ -27,10 +27,11 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from changelane.llm.components import connected_components
+from changelane.llm.prefilter import likely
 from changelane.session import new_work_dir
 
 ODD = np.uint64(0x9E3779B97F4A7C15)
-BAND = 1 / 0.9  # sizes of a band differ by at most this factor
+BAND = 1.25  # sizes of a band differ by at most this factor
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -178,7 +179,7 @@ def similarity_classes(docs: DataFrame, text: str = "text", words: int = 3, perc
             yield pa.RecordBatch.from_arrays([*[batch.column(c) for c in kept], pa.array(found, pa.binary())],
                                              names=[*kept, "content"])
 
-    full = docs.select("doc_id", text).join(placed, "doc_id").select("root", "print", "blocks", "block", text).mapInArrow(
+    full = likely(docs.select("doc_id", text), members, "doc_id").join(placed, "doc_id").select("root", "print", "blocks", "block", text).mapInArrow(
         read, "root long, print long, blocks int, block int, content binary")
     tiles = full.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
         "root", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "block", "print", "content")

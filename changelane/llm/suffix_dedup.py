@@ -29,6 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from changelane.llm.prefilter import likely
 from changelane.session import new_work_dir
 
 GRAM = 48
@@ -222,7 +223,7 @@ def repeated_spans(docs: DataFrame, text: str, length: int, shard_bytes: int, wo
                     shard = Shard(length)
         yield solved(shard)
 
-    pieces = rows.join(kept, "row").repartition("shard", "deal").sortWithinPartitions("shard")
+    pieces = likely(rows, kept, "row").join(kept, "row").repartition("shard", "deal").sortWithinPartitions("shard")
     pieces.select("row", "runs", text).mapInArrow(
         solve, "row long, first long, last long, prints array<long>").write.parquet(f"{work}/shards")
     found = spark.read.parquet(f"{work}/shards")
