@@ -12,8 +12,8 @@ small per-chunk summaries:
   bound whatever the data size.
 * :func:`with_neighbors` adds the previous and next row of the same key (like ``lag``/``lead``),
   correct across chunk edges.
-* :func:`running_max_carry` adds, for rows whose chunk-local running maximum is empty, the
-  maximum carried over from the key's earlier chunks.
+* :func:`with_chunk_carry` combines a chunk-local running maximum or minimum with that of the
+  key's other chunks before (or after) it.
 
 Ordinary keys get chunk 0 and are processed exactly like a plain window.
 """
@@ -26,6 +26,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from changelane.session import new_work_dir
+
 CHUNK = "_chunk"
 HOT = "_hot"
 
@@ -33,6 +35,8 @@ HOT = "_hot"
 DEFAULT_ROWS_PER_CHUNK = 2_000_000
 # Upper bound on the number of hot keys, and so on the rows of the broadcast range table.
 DEFAULT_MAX_CHUNKS = 50_000
+# Ranges that one hot key is cut into at most.
+MAX_RANGES = 1000
 
 
 def order_value(df: DataFrame, col: str) -> Column:
@@ -51,10 +55,12 @@ def split_keys(df: DataFrame, keys: Sequence[str], order_col: str,
                max_chunks: int = DEFAULT_MAX_CHUNKS) -> tuple[DataFrame, bool]:
     """Add ``_chunk`` (0 for ordinary keys) and ``_hot`` (true for split keys).
 
-    A hot key with ``n`` rows is cut into ``ceil(n / size)`` equal-width ranges of its order
-    value, so chunk numbers grow with the order column inside each key. Whether any key is hot
-    is settled first by one small job over the per-key counts; without hot keys the plan is a
-    plain window over ``key``. Returns the DataFrame and whether any key was split.
+    A hot key with ``n`` rows is cut at quantiles of its order value into up to ``n / size``
+    ranges of about equal row counts, ``MAX_RANGES`` at most, so chunk numbers grow with the order
+    column inside each key. The borders are computed once and written to the session's shared
+    folder, so every branch of a plan sees the same ranges. Without hot keys the plan is a plain
+    window over ``key``, which gives the same rows. Returns the DataFrame and whether any key was
+    split.
     """
     keys = list(keys)
     if rows_per_chunk is None:
@@ -66,21 +72,24 @@ def split_keys(df: DataFrame, keys: Sequence[str], order_col: str,
                                   F.max(o).alias("_hi"))
     total = stats.select(F.sum("_n")).scalar()
     size = F.greatest(F.lit(rows_per_chunk).cast("double"), F.ceil(total / F.lit(max_chunks)))
+    # At most max_chunks keys pass this filter: safe to broadcast at any data size.
     hot = (stats.where(F.col("_n") > size)
-           .select(*keys, "_lo", "_hi", F.ceil(F.col("_n") / size).cast("long").alias("_pieces")))
-    if hot.isEmpty():
-        # No key is large enough to split (decided from the per-key counts alone): plain
-        # windows, and the edge and carry steps reduce to nothing.
+           .select(*keys, F.least(F.ceil(F.col("_n") / size), F.lit(MAX_RANGES)).alias("_pieces")))
+    steps = [k / MAX_RANGES for k in range(1, MAX_RANGES)]
+    cuts = (df.select(*keys, o.alias("_o")).join(F.broadcast(hot), keys).groupBy(*keys, "_pieces")
+            .agg(F.percentile_approx("_o", steps, 10 * MAX_RANGES).alias("_cuts")))
+    # Of the MAX_RANGES - 1 quantiles every piece keeps the one at its end.
+    ends = F.filter("_cuts", lambda _, k: F.floor((k + 1) * F.col("_pieces") / MAX_RANGES)
+                    > F.floor(k * F.col("_pieces") / MAX_RANGES))
+    path = new_work_dir(df.sparkSession, "key-ranges")
+    cuts.select(*keys, ends.alias("_cuts")).write.parquet(path)
+    ranges = df.sparkSession.read.parquet(path)
+    if ranges.isEmpty():
         return split_keys(df, keys, order_col, None)
-    # At most max_chunks keys pass the filter above: safe to broadcast at any data size.
-    out = df.join(F.broadcast(hot), keys, "left")
-    width = (F.col("_hi") - F.col("_lo") + 1).cast("double")
-    piece = F.floor((o - F.col("_lo")).cast("double") / width * F.col("_pieces"))
-    chunk = F.when(F.col("_pieces").isNull(), F.lit(0)).otherwise(
-        F.least(F.greatest(piece, F.lit(0)), F.col("_pieces") - 1)).cast("long")
-    return (out.withColumn(CHUNK, chunk)
-            .withColumn(HOT, F.col("_pieces").isNotNull())
-            .drop("_lo", "_hi", "_pieces")), True
+    out = df.join(F.broadcast(ranges), keys, "left")
+    chunk = F.coalesce(F.size(F.filter("_cuts", lambda c: c < o)), F.lit(0)).cast("long")
+    return (out.withColumn(HOT, F.col("_cuts").isNotNull())
+            .withColumn(CHUNK, F.when(F.col(HOT), chunk).otherwise(0)).drop("_cuts")), True
 
 
 def assign_chunks(df: DataFrame, keys: Sequence[str], order_col: str,
@@ -129,24 +138,11 @@ def with_neighbors(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str]
             .drop("_edge_prev", "_edge_next"))
 
 
-def running_max_carry(df: DataFrame, keys: Sequence[str], value_col: str,
-                      local_col: str, out_col: str) -> DataFrame:
-    """Fill ``out_col`` = ``local_col`` or, where that is null, the key's running maximum of
-    ``value_col`` over all earlier chunks.
-
-    ``local_col`` must already hold the chunk-local running maximum. The carry table has one row
-    per chunk of a hot key; the join is on ``(key, chunk)``, which the windowed input is already
-    partitioned by, so the large side is not shuffled again.
-    """
-    return with_chunk_carry(df, keys, summary_of=df, value_col=value_col, local_col=local_col,
-                            out_col=out_col)
-
-
 def with_chunk_carry(df: DataFrame, keys: Sequence[str], summary_of: DataFrame, value_col: str,
                      local_col: str, out_col: str, agg: str = "max",
                      descending: bool = False, split: bool = True) -> DataFrame:
-    """Fill ``out_col`` = ``local_col`` or, where null, the aggregate (``max`` or ``min``) of
-    ``value_col`` over the key's earlier chunks (later chunks with ``descending``).
+    """Set ``out_col`` to the ``agg`` (``max`` or ``min``) of ``local_col`` and of ``value_col``
+    over the key's earlier chunks (later chunks with ``descending``); nulls do not count.
 
     The per-chunk aggregates come from ``summary_of`` (all rows) while the result keeps only the
     rows of ``df`` (for example, output rows). The carry table has one row per chunk of a hot
@@ -163,7 +159,7 @@ def with_chunk_carry(df: DataFrame, keys: Sequence[str], summary_of: DataFrame,
     cw = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     carry = per_chunk.select(*keys, CHUNK, fn("_chunk_agg").over(cw).alias("_carry"))
     return (df.join(carry, keys + [CHUNK], "left")
-            .withColumn(out_col, F.coalesce(F.col(local_col), F.col("_carry")))
+            .withColumn(out_col, (F.greatest if agg == "max" else F.least)(F.col(local_col), F.col("_carry")))
             .drop("_carry"))
 
 

@@ -48,32 +48,47 @@ def top_names(prepared: DataFrame, year: int, k: int = 10) -> DataFrame:
     return totals.orderBy(F.col("Total_Count").desc(), F.col("First_Name").asc_nulls_last()).limit(k)
 
 
-def write_checked(spark: SparkSession, df: DataFrame, root: str, table: str, comment: str,
-                  rules: list[Rule] | None = None) -> tuple[DataFrame, list[dict]]:
-    """Stage ``df`` as the next version, check the rules on what was written, then publish.
+def stage(spark: SparkSession, df: DataFrame, root: str, rules: list[Rule] | None = None
+          ) -> tuple[str, list[dict]]:
+    """Write ``df`` beside the versions of ``root`` and check the rules on what was written.
 
-    Checking the staged copy reads the data once more from storage instead of recomputing it,
-    and a violation leaves the previous version published.
+    Checking the staged copy reads it from storage instead of recomputing it. A staged folder is no
+    version yet, so a violation leaves readers with the version before.
     """
-    latest = storage.latest_version(spark, root)
-    version = (latest or 0) + 1
-    path = storage.write_version(df, root, version)
-    staged = spark.read.parquet(path)
-    report = check(staged, rules) if rules else []
+    path = storage.fresh_dir(f"{root}/_staged", "attempt")
+    df.write.parquet(path)
+    return path, check(spark.read.parquet(path), rules) if rules else []
+
+
+def publish(spark: SparkSession, staged: str, root: str, table: str, comment: str) -> DataFrame:
+    """Make a staged folder the next version and point the table at it."""
+    path = storage.next_version_dir(spark, root)
+    storage.mkdirs(spark, root)
+    if not storage.rename(spark, staged, path):
+        raise OSError(f"{staged} could not be moved to {path}")
     storage.publish_table(spark, table, path, comment)
-    return spark.table(table), report
+    return spark.table(table)
+
+
+def write_checked(spark: SparkSession, df: DataFrame, root: str, table: str, comment: str,
+                  rules: list[Rule] | None = None) -> tuple[DataFrame, list[dict]]:
+    """Stage, check and publish one table."""
+    staged, report = stage(spark, df, root, rules)
+    return publish(spark, staged, root, table, comment), report
 
 
 def run_names_job(spark: SparkSession, raw: DataFrame, work: str, year: int = 2021,
                   namespace: str = "names") -> tuple[DataFrame, list[dict]]:
-    """Whole job: raw table -> checked prepared table -> top-10 table for ``year``."""
-    raw_t, _ = write_checked(spark, raw, f"{work}/raw", f"{namespace}.baby_names_raw", RAW_COMMENT)
-    prep_t, report = write_checked(spark, prepare(raw_t), f"{work}/prepared",
-                                   f"{namespace}.baby_names_prepared", PREPARED_COMMENT,
-                                   PREPARED_RULES)
-    top_t, _ = write_checked(spark, top_names(prep_t, year), f"{work}/top",
-                             f"{namespace}.top_baby_names_{year}", TOP_COMMENT)
-    return top_t, report
+    """Whole job: raw table -> checked prepared table -> top-10 table for ``year``. Nothing is
+    published before all three are written and the rules hold."""
+    read = spark.read.parquet
+    raw_at, _ = stage(spark, raw, f"{work}/raw")
+    prepared_at, report = stage(spark, prepare(read(raw_at)), f"{work}/prepared", PREPARED_RULES)
+    top_at, _ = stage(spark, top_names(read(prepared_at), year), f"{work}/top")
+    publish(spark, raw_at, f"{work}/raw", f"{namespace}.baby_names_raw", RAW_COMMENT)
+    publish(spark, prepared_at, f"{work}/prepared", f"{namespace}.baby_names_prepared", PREPARED_COMMENT)
+    top = publish(spark, top_at, f"{work}/top", f"{namespace}.top_baby_names_{year}", TOP_COMMENT)
+    return top, report
 
 
 def raw_from_table(spark: SparkSession, root: str) -> DataFrame:
@@ -151,8 +166,11 @@ def q_name_rank_changes(spark: SparkSession, root: str) -> DataFrame:
     """Rank of each name per year (ties share a rank) and its rank the year before."""
     totals = (name_counts(spark, root).where(F.col("first_name").isNotNull())
               .groupBy("year", "first_name").agg(F.sum("count").alias("total")))
-    ranked = totals.withColumn("rank", F.rank().over(
-        Window.partitionBy("year").orderBy(F.col("total").desc())).cast("int"))
+    # Names with one total share a rank, so the window needs a row for each distinct total only.
+    above = Window.partitionBy("year").orderBy(F.col("total").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = (totals.groupBy("year", "total").agg(F.count(F.lit(1)).alias("_names"))
+             .withColumn("rank", (F.coalesce(F.sum("_names").over(above), F.lit(0)) + 1).cast("int")).drop("_names"))
+    ranked = totals.join(ranks, ["year", "total"]).select("year", "first_name", "total", "rank")
     prev = ranked.select((F.col("year") + 1).alias("year"), "first_name",
                          F.col("rank").alias("prev_rank"))
     return ranked.join(prev, ["year", "first_name"], "left").select(

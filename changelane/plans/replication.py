@@ -3,10 +3,9 @@
 The export half (:mod:`changelane.plans.export`) publishes pending feed changes as named CSV
 batches in a landing folder. The ingest half reads each new landing file once as a stream and
 applies every micro-batch to a current-state (SCD 1) and/or history (SCD 2) replica keyed by
-userid and sequenced by modifiedtime; equal modifiedtime values are ordered by the batch file's
-counter, i.e. by commit order. Deletes are recognised by operation ignoring case. Rows without
-a modifiedtime cannot be ordered; the ingest sets them aside (next to its state) instead of
-applying them.
+userid and sequenced by modifiedtime; equal modifiedtime values are ordered by commit: by the batch
+file's counter, then by the place in the file, which lists later commits first. Rows without a
+modifiedtime rank below all others. Deletes are recognised by operation ignoring case.
 """
 
 from __future__ import annotations
@@ -25,12 +24,13 @@ from changelane.streaming.scd_stream import (ScdStreamSink, TargetTable, declare
                                              read_target, run_to_end)
 
 FEED_SOURCE = "cdc_data.user_feed"
-BATCH_ORDER = "_batch_file"
+BATCH_ORDER, LINE_ORDER, TIME_ORDER = "_batch_file", "_line", "_time"
+UNTIMED = "timestamp '0001-01-01 00:00:00Z'"  # stands for a missing time in the order of changes
 
-# Ingest: key userid, sequence modifiedtime then batch file counter; operation left out.
-INGEST_SPEC = ChangeSpec(keys=["userid"], sequence_by=["modifiedtime", BATCH_ORDER],
+# Ingest: key userid, sequence modifiedtime then commit order; operation left out.
+INGEST_SPEC = ChangeSpec(keys=["userid"], sequence_by=[TIME_ORDER, BATCH_ORDER, LINE_ORDER],
                          apply_as_deletes="lower(operation) = 'delete'",
-                         except_columns=["operation", BATCH_ORDER])
+                         except_columns=["operation", TIME_ORDER, BATCH_ORDER, LINE_ORDER])
 SCD1_COMMENT = "Current-state replica of the user table (SCD type 1)."
 SCD2_COMMENT = "History replica of the user table (SCD type 2)."
 SILVER = {"quality": "silver"}
@@ -51,7 +51,8 @@ def landing_stream(spark: SparkSession, landing: str, max_files_per_trigger: int
     """New landing files as a stream, each row tagged with its batch file's counter."""
     src = csv_format.read_csv_stream(spark, landing, max_files_per_trigger=max_files_per_trigger)
     counter = F.regexp_extract(F.col("_metadata.file_name"), BATCH_NAME_PATTERN, 2)
-    return src.withColumn(BATCH_ORDER, counter.cast("decimal(38,0)"))
+    return src.withColumns({BATCH_ORDER: counter.cast("decimal(38,0)"),
+                            TIME_ORDER: F.coalesce("modifiedtime", F.expr(UNTIMED))})
 
 
 def ingest(spark: SparkSession, landing: str, work: str, scd1: bool = True, scd2: bool = True,
@@ -64,7 +65,7 @@ def ingest(spark: SparkSession, landing: str, work: str, scd1: bool = True, scd2
     if t2:
         declare_target(spark, t2, SCD2_DDL)
     sink = ScdStreamSink(spark, f"{work}/state", INGEST_SPEC, scd1=t1, scd2=t2,
-                         set_aside_invalid=True)
+                         set_aside_invalid=True, line_order=LINE_ORDER)
     run_to_end(landing_stream(spark, landing, max_files_per_trigger), sink, f"{work}/checkpoint")
     return t1, t2
 
@@ -74,7 +75,8 @@ def scd1_columns(df: DataFrame) -> DataFrame:
 
 
 def scd2_columns(df: DataFrame) -> DataFrame:
-    return df.select("userid", "name", "city", "modifiedtime", "valid_from", "valid_to")
+    return df.select("userid", "name", "city", "modifiedtime",
+                     F.nullif("valid_from", F.expr(UNTIMED)).alias("valid_from"), "valid_to")
 
 
 def q_feed_export_batch(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
@@ -113,6 +115,17 @@ def q_feed_ingest_scd1(spark: SparkSession, root: str, work: str | None = None,
     return scd1_columns(read_target(spark, t1))
 
 
+def q_feed_ingest_null_sequence(spark: SparkSession, root: str, work: str | None = None,
+                                max_commits: int = 1000) -> DataFrame:
+    """The current-state replica, with how many exported changes of each user had no time."""
+    work = work or new_work_dir(spark, "feed_ingest_null_sequence")
+    current = q_feed_ingest_scd1(spark, root, work, max_commits)
+    untimed = (csv_format.read_csv(spark, f"{work}/landing").where(F.col("modifiedtime").isNull())
+               .groupBy("userid").agg(F.count(F.lit(1)).alias("untimed_changes")))
+    return current.join(untimed, "userid", "left").select(
+        *current.columns, F.coalesce("untimed_changes", F.lit(0)).cast("long").alias("untimed_changes"))
+
+
 def q_feed_ingest_scd2(spark: SparkSession, root: str, work: str | None = None,
                        max_commits: int = 1000) -> DataFrame:
     """Exported CSV batches streamed into the history replica."""

@@ -124,6 +124,11 @@ def write_version(df: DataFrame, root: str, version: int) -> str:
     return path
 
 
+def next_version_dir(spark: SparkSession, root: str) -> str:
+    """A fresh attempt folder for the version after the latest complete one."""
+    return _attempt_dir(root, (latest_version(spark, root) or 0) + 1)
+
+
 def fresh_dir(parent: str, name: str) -> str:
     """A new, uniquely named folder path under ``parent`` for one write attempt."""
     return f"{parent.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
