@@ -32,7 +32,9 @@ CARD = r"(?<![\d.])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3})(?!\d)"
 TOKEN = r"(?<![0-9A-Za-z])(?:[0-9a-f]{32,64}|[0-9A-F]{32,64})(?![0-9A-Za-z])"
 MALE = r"(?<=\b(?:Mr|Mr\.|Herr|Monsieur|Señor|Sr\.) )\p{Lu}[\p{L}'-]{1,40}+"
 FEMALE = r"(?<=\b(?:Mrs|Mrs\.|Ms|Ms\.|Miss|Frau|Madame|Señora|Sra\.) )\p{Lu}[\p{L}'-]{1,40}+"
-ENTITY = "|".join((EMAIL, IPV4, PHONE, LOCAL_PHONE, CARD, TOKEN, MALE, FEMALE))
+# The first character decides which patterns are tried at all; most places in a text try none.
+ENTITY = (rf"(?=[0-9+(])(?:{IPV4}|{PHONE}|{LOCAL_PHONE}|{CARD})|(?=[0-9a-fA-F]{{32}}){TOKEN}"
+          rf"|(?=\p{{Lu}})(?:{MALE}|{FEMALE})|{EMAIL}")
 
 # Names that stand in for detected ones, by the gender of the title and the script.
 LATIN_MALE = "Adrian Bruno Carlos David Emil Felix Georg Hugo Ivan Jonas Karl Leon Martin Noel Oscar".split()
@@ -132,7 +134,8 @@ def replace_entities(docs: DataFrame, key: str, text: str = "text", id_col: str
     columns = [c for c in docs.columns if c != "n_entities"]
     found = docs.select(*[F.col(f"`{c}`") for c in columns]).withColumn(
         "_found", F.coalesce(F.regexp_extract_all(F.col(text), F.lit(ENTITY), F.lit(0)), F.array()))
-    plain = found.where(F.size("_found") == 0).withColumn("n_entities", F.lit(0)).drop("_found")
+    plain = found.drop("_found").where(~F.coalesce(F.col(text).rlike(ENTITY), F.lit(False))).withColumn(
+        "n_entities", F.lit(0))
     marked = found.where(F.size("_found") > 0).withColumn(
         "_male", F.regexp_extract_all(F.col(text), F.lit(MALE), F.lit(0))).withColumn(
         "_row", F.xxhash64(F.col(id_col), F.col(text)))
