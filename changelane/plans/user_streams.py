@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changelane.functions.timestamps import utc_date
+from changelane.operators.keyed_order import DEFAULT_ROWS_PER_CHUNK
 from changelane.operators.scd import ChangeSpec, apply_scd1, apply_scd2
 from changelane.plans.users import KEY, SCD1_SPEC, SCD2_CITY_UNTRACKED_SPEC
 from changelane.session import new_work_dir
@@ -107,18 +108,22 @@ def scd2_daily_arrival_replay(spark: SparkSession, root: str, work: str | None =
     The day list (one value per day) is the only thing collected. A round reads that day's
     arrivals and the changes kept so far straight from the log (arrival-time filters reach the
     Parquet scan), re-applies only the touched users' affected tails, and writes the history as
-    a new version, which the next round reads back.
+    a new version, which the next round reads back. Whether any user has enough changes to be split
+    is asked once for the whole log, not in every round.
     """
     work = work or new_work_dir(spark, "scd2_daily_arrival_replay")
     log = user_changes(spark, root)
     days = [r["_day"] for r in log.select(utc_date(F.col("arrived_at")).alias("_day")).distinct()
             .orderBy("_day").collect()]
+    most = log.groupBy(KEY).count().agg(F.max("count").alias("n")).first()["n"] or 0
+    split = DEFAULT_ROWS_PER_CHUNK if most > DEFAULT_ROWS_PER_CHUNK else None
     history = None
     for i, day in enumerate(days, start=1):
         start = F.to_timestamp(F.lit(f"{day.isoformat()}T00:00:00Z"))
         end = F.to_timestamp(F.lit(f"{(day + timedelta(days=1)).isoformat()}T00:00:00Z"))
         batch = log.where((F.col("arrived_at") >= start) & (F.col("arrived_at") < end))
         kept = log.where(F.col("arrived_at") < end)
-        merged = merge_scd2(history, kept, batch, SCD2_CITY_UNTRACKED_SPEC)
-        history = spark.read.parquet(storage.write_version(merged, f"{work}/history", i))
+        merged = merge_scd2(history, kept, batch, SCD2_CITY_UNTRACKED_SPEC, rows_per_chunk=split)
+        path = storage.write_version(merged, f"{work}/history", i)
+        history = spark.read.schema(merged.schema).parquet(path)
     return history
