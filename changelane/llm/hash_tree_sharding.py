@@ -10,7 +10,7 @@ Only DataFrame functions are used; the tree is small configuration compiled into
 
 Defined results for odd input: a null key is a key like any other; rows with equal keys share a
 shard and get slots of their own; an empty table gives an empty result; further columns pass
-through ``assign`` unless they bear the name of an output column.
+through unless they bear the name of an output column or are called ``_part``, ``_k`` or ``_start``.
 """
 
 from __future__ import annotations
@@ -89,7 +89,7 @@ def number_slots(rows: DataFrame, key: str, parts: int) -> DataFrame:
     A shard is cut by key hash into ``parts`` pieces that are numbered in parallel; a piece starts
     where the pieces before it end. Their sizes are one row for each shard and piece.
     """
-    cut = rows.withColumn("_part", F.pmod(F.xxhash64(F.col(key), F.lit("slot")), F.lit(parts)))
+    cut = rows.drop("_k", "_start").withColumn("_part", F.pmod(F.xxhash64(F.col(key), F.lit("slot")), F.lit(parts)))
     before = Window.partitionBy("shard").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     sizes = (cut.groupBy("shard", "_part").agg(F.count(F.lit(1)).alias("_n"))
              .select("shard", "_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start")))

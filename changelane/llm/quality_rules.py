@@ -6,8 +6,8 @@ every rule in plain projections over the scan: no user function, no shuffle, who
 
 Defined results for odd input: a null or empty text has no words, all counts 0 and fails the
 length rule; ratios over nothing are 0; repeated rows are judged one by one alike; an empty table
-gives an empty result; further columns of the input pass through, and one that has the name of an
-output column is replaced by it.
+gives an empty result; further columns of the input pass through, one that has the name of an output
+column is replaced by it, and one that has the name of a working column (``WORKING``) is left out.
 """
 
 from __future__ import annotations
@@ -54,6 +54,7 @@ DEFAULT_RULES = (
 )
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+WORKING = ("_body", "_words", "_lines", "_windows")
 RATIOS = {
     "mean_word_chars": ("word_chars", "n_words"),
     "symbol_ratio": ("n_symbols", "n_words"),
@@ -81,11 +82,10 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` with one column for each count and ratio."""
     body = F.coalesce(F.col(text), F.lit(""))
     made = [*COUNTS, *RATIOS, "n_stop_words", "n_lines", "n_upper"]
-    out = docs.select(*[F.col(f"`{c}`") for c in docs.columns if c not in made],
-                      body.alias("_body"),
-                      F.filter(F.split(body, SPACE), lambda w: w != "").alias("_words"),
-                      F.filter(F.split(body, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
-                      .alias("_lines"))
+    out = docs.drop(*made, *WORKING).select(
+        "*", body.alias("_body"),
+        F.filter(F.split(body, SPACE), lambda w: w != "").alias("_words"),
+        F.filter(F.split(body, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]")).alias("_lines"))
     out = out.withColumn("_windows", _windows(F.size("_words")))
     def long(c: Column) -> Column:
         return c.cast("long")
@@ -100,7 +100,7 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
         "n_repeat_words": long(F.when(F.col("_windows").isNull(), 0).otherwise(F.expr(_COVERED))),
         "n_stop_words": long(F.size(F.filter(
             "_words", lambda w: F.lower(w).isin(*sorted(set(STOP_WORDS)))))),
-    }).drop("_body", "_words", "_lines", "_windows")
+    }).drop(*WORKING)
     return out.withColumns({name: F.coalesce(F.try_divide(F.col(a), F.col(b)), F.lit(0.0))
                             for name, (a, b) in RATIOS.items()})
 

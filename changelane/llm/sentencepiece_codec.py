@@ -144,7 +144,7 @@ def encode(docs: DataFrame, model_path: str, text: str = "text", threads: int =
                          T.StructField("decoded", T.StringType()),
                          T.StructField("roundtrip", T.BooleanType()),
                          T.StructField("parity", T.BooleanType())])
-    kept = docs.select(*[f"`{c}`" for c in docs.columns if c not in made.names])
+    kept = docs.drop(*made.names)
     schema = T.StructType([*kept.schema.fields, *made.fields])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -12,7 +12,7 @@ aggregated before they are joined, so one frequent entity is one row.
 
 Defined results for odd input: null and empty texts come back as they are, with 0 entities;
 repeated rows come back alike; an empty table gives an empty result; further columns pass through
-unless they bear the name of an output column or start with an underscore.
+unless they are called ``n_entities`` or like a working column (``WORKING``).
 """
 
 from __future__ import annotations
@@ -36,6 +36,8 @@ FEMALE = r"(?<=\b(?:Mrs|Mrs\.|Ms|Ms\.|Miss|Frau|Madame|Señora|Sra\.) )\p{Lu}[\p
 ENTITY = (rf"(?=[0-9+(])(?:{IPV4}|{PHONE}|{LOCAL_PHONE}|{CARD})|(?=[0-9a-fA-F]{{32}}){TOKEN}"
           rf"|(?=\p{{Lu}})(?:{MALE}|{FEMALE})|{EMAIL}")
 
+WORKING = ("_found", "_male", "_row", "_map")
+
 # Names that stand in for detected ones, by the gender of the title and the script.
 LATIN_MALE = "Adrian Bruno Carlos David Emil Felix Georg Hugo Ivan Jonas Karl Leon Martin Noel Oscar".split()
 LATIN_FEMALE = "Alice Bianca Clara Diana Elena Flora Greta Hanna Irene Julia Karin Laura Marta Nora Olga".split()
@@ -131,8 +133,7 @@ def replace_entities(docs: DataFrame, key: str, text: str = "text", id_col: str
     """``docs`` with every entity in ``text`` replaced, and ``n_entities``."""
     spark = docs.sparkSession
     work = new_work_dir(spark, "surrogates")
-    columns = [c for c in docs.columns if c != "n_entities"]
-    found = docs.select(*[F.col(f"`{c}`") for c in columns]).withColumn(
+    found = docs.drop("n_entities", *WORKING).withColumn(
         "_found", F.coalesce(F.regexp_extract_all(F.col(text), F.lit(ENTITY), F.lit(0)), F.array()))
     plain = found.drop("_found").where(~F.coalesce(F.col(text).rlike(ENTITY), F.lit(False))).withColumn(
         "n_entities", F.lit(0))
@@ -151,7 +152,7 @@ def replace_entities(docs: DataFrame, key: str, text: str = "text", id_col: str
     rebuilt = F.expr(f"""array_join(zip_with(split(`{text}`, '{_sql(ENTITY)}', -1), _found,
         (piece, value) -> concat(piece, coalesce(_map[value], ''))), '')""")
     replaced = (marked.join(swaps, "_row").withColumn("n_entities", F.size("_found"))
-                .withColumn(text, rebuilt).select(*columns, "n_entities"))
+                .withColumn(text, rebuilt).drop(*WORKING))
     return plain.unionByName(replaced)
 
 

@@ -226,7 +226,7 @@ def score(docs: DataFrame, scorer: Scorer, text: str = "text") -> DataFrame:
     """``docs`` with ``score`` (0 to 1), ``neighbours`` (ids of the nearest examples) and ``terms``."""
     made = [T.StructField("score", T.DoubleType()), T.StructField("neighbours", T.ArrayType(T.LongType())),
             T.StructField("terms", T.ArrayType(T.StringType()))]
-    kept = docs.select(*[f"`{c}`" for c in docs.columns if c not in [f.name for f in made]])
+    kept = docs.drop(*[f.name for f in made])
     schema = T.StructType([*kept.schema.fields, *made])
     shared = docs.sparkSession.sparkContext.broadcast(scorer)
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from changelane.llm import decontamination, hash_tree_sharding, html_rendering, jaccard_join
 from changelane.llm import quality_rules, sentencepiece_codec, suffix_dedup, surrogates, toxicity
 from changelane.llm import url_templates
+from changelane.llm.queries import tokenizer_path
 
 WORDS = [a + b for a in ("ba", "do", "ki", "lu", "me") for b in ("n", "ra", "sto", "vi", "x", "lle")]
 DOCS = "doc_id long, text string, keys int, row int"  # two columns that clash with inner names
@@ -208,3 +209,24 @@ def test_empty_tables(spark):
     assert suffix_dedup.remove_repeats(docs).count() == 0
     assert surrogates.replace_entities(docs, "k").count() == 0
     assert quality_rules.apply_rules(docs).count() == 0
+
+
+def test_columns_with_clashing_names(spark):
+    # Invented addresses. The further columns are called like what the operators make or work with.
+    docs = table(spark, ["ask ann@example.com", "ask ann@example.com", None, "", "plain"])
+    names = [*surrogates.WORKING, *quality_rules.WORKING, "_part", "_k", "_start", "slot", "SHARD", "value", "kind", "surrogate",
+             "N_entities", "Score", "terms", "N_words", "kept", "token_ids", "other"]
+    more = docs.select("*", *[F.lit("x").alias(n) for n in names])
+    labels = docs.selectExpr("doc_id", "cast(doc_id = 0 as int) as toxic", "'x' as text", "'x' as score")
+    tree = hash_tree_sharding.even_tree(4)
+    jobs = {
+        "text": lambda d: surrogates.replace_entities(d, "k"),
+        "score": lambda d: toxicity.score(d, toxicity.fit(docs, labels)),
+        "n_words": quality_rules.apply_rules,
+        "token_ids": lambda d: sentencepiece_codec.encode(d, tokenizer_path()),
+        "slot": lambda d: hash_tree_sharding.number_slots(hash_tree_sharding.assign(d, "doc_id", tree), "doc_id", 3),
+    }
+    for column, job in jobs.items():
+        got, plain = ({r[0]: r[1] for r in job(d).select("doc_id", column).collect()} for d in (more, docs))
+        assert got == plain and len(got) == 5
+        assert {r.other for r in job(more).select("other").collect()} == {"x"}
