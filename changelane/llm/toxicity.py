@@ -1,27 +1,26 @@
 """Toxicity by nearest labelled examples.
 
-Terms are lower-case words and the beginnings of words. From a bounded sample of labelled documents the
-terms that tell toxic from other documents are kept, with their inverse document frequency; everything
-else in a text counts as one constant background term, so that a single doubtful word stays far from
-examples full of them. A text's nearest examples by exact TF-IDF cosine vote with weights that fall with
-their distance. The votes are calibrated on the examples themselves, each left out in turn.
-
-The examples lie in an inverted index cut into blocks that know the largest weight of each term. The
-sum of these bounds the cosine of all examples of a block, so blocks are read from the best bound down
-until none can hold a nearer example. Equal examples are one entry with a count.
-
-Defined results for odd input: null and empty texts have the background alone and get the score of
-examples without telling terms; texts without labels in the sample's reach are scored all the same;
-without any labelled example every score is 0; equal texts get equal scores; an empty table gives an
-empty result; further columns pass through ``score`` unless they bear the name of an output column.
+Texts are TF-IDF vectors of all their lower-case words, with real counts and with document frequencies
+taken over the whole corpus. On top, a word that is more frequent in toxic examples weighs more by as
+many times as the difference has standard errors, so that a few telling words are not lost in a long
+text; no word weighs less than its TF-IDF. A text's nearest examples by exact cosine vote, each with its
+cosine. The votes are calibrated on the examples themselves, each left out in turn.
+
+Words of a text that no example has only make its vector longer. That lowers all its cosines by one
+factor, which changes neither their order nor their shares in the vote, so it is left out. Equal
+examples are one entry with a count.
+
+Defined results for odd input: null and empty texts, and those that share no word with an example, have
+no neighbours and the lowest score; without any labelled example every score is 0; equal texts get equal
+scores; an empty table gives an empty result; further columns pass through ``score`` unless they bear the
+name of an output column.
 """
 
 from __future__ import annotations
 
-import math
 import re
-from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -30,108 +29,80 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 WORD = re.compile(r"[^\W\d_]+")
-BACKGROUND = ""
+TELLING = 3.0  # standard errors from which a word is shown as evidence
 
 
-def terms_of(word: str) -> list[str]:
-    """The word and its beginnings of 3 to 7 letters; beginnings end in a hyphen."""
-    return [word, *[word[:k] + "-" for k in range(3, 8) if len(word) > k]]
-
-
-class Terms:
-    """Weights of the terms that tell, and the vector of a text."""
-
-    CACHE = 500_000
-
-    def __init__(self, idf: dict[str, float]):
-        self.idf = {t: w for t, w in idf.items() if t != BACKGROUND}
-        self.background = idf.get(BACKGROUND, 1.0)
-        self.heads = {t.rstrip("-")[:3] for t in self.idf}  # most words begin like no telling term
-        self.known: dict[str, tuple[str, ...]] = {}
-
-    def counts(self, text: str | None) -> tuple[tuple[str, int], ...]:
-        """(term, times, 4 at most) of the telling terms in order."""
-        out: Counter[str] = Counter()
-        words = [w for w in WORD.findall((text or "").lower()) if w[:3] in self.heads]
-        if len(self.known) > self.CACHE:
-            self.known = {}
-        for word in set(words).difference(self.known):
-            # Of a word's terms the longest that tells stands for all.
-            self.known[word] = tuple(sorted((t for t in terms_of(word) if t in self.idf), key=len)[-1:])
-        for terms in filter(None, map(self.known.__getitem__, words)):
-            out.update(terms)
-        return tuple(sorted((t, min(n, 4)) for t, n in out.items()))
-
-    def vector(self, counts: tuple[tuple[str, int], ...]) -> dict[str, float]:
-        weights = {t: (1 + math.log(n)) * self.idf[t] for t, n in counts} | {BACKGROUND: self.background}
-        norm = math.sqrt(sum(w * w for w in weights.values()))
-        return {t: w / norm for t, w in weights.items()}
+def word_counts(text: str | None) -> Counter[str]:
+    return Counter(WORD.findall((text or "").lower()))
 
 
 class Neighbours:
-    """Inverted index with block maxima over distinct examples: (vector, documents, toxic ones, ids)."""
-
-    BLOCK = 64
-
-    def __init__(self, examples: list[tuple[dict[str, float], int, int, list]]):
-        # Examples with the same strongest term lie together, which keeps the block maxima apart.
-        self.examples = sorted(examples, key=lambda e: (max(e[0], key=e[0].get), sorted(e[0].items())))
-        self.total = np.array([e[1] for e in self.examples], float)
-        self.toxic = np.array([e[2] for e in self.examples], float)
-        self.blocks = -(-len(self.examples) // self.BLOCK)
-        postings: dict[str, list] = defaultdict(list)
-        for k, (vector, *_) in enumerate(self.examples):
-            for term, weight in vector.items():
-                postings[term].append((k, weight))
-        self.postings, self.maxima = {}, {}
-        for term, rows in postings.items():
-            at, weight = np.array([r[0] for r in rows]), np.array([r[1] for r in rows])
-            top = np.zeros(self.blocks)
-            np.maximum.at(top, at // self.BLOCK, weight)
-            starts = np.searchsorted(at, np.arange(self.blocks + 1) * self.BLOCK)
-            self.postings[term], self.maxima[term] = (at, weight, starts), top
+    """Inverted index over distinct examples: (vector, documents, toxic ones, ids).
+
+    Words of at least one in ``FREQUENT`` examples have a full row of weights instead of a list.
+    """
+
+    FREQUENT = 4
+
+    def __init__(self, examples: Iterable[tuple[dict[str, float], int, int, list]]):
+        self.place: dict[str, int] = {}
+        terms, weights, known = [np.zeros(0, np.int32)], [np.zeros(0)], []
+        for vector, *rest in examples:
+            known.append(rest)
+            terms.append(np.fromiter((self.place.setdefault(t, len(self.place)) for t in vector), np.int32, len(vector)))
+            weights.append(np.fromiter(vector.values(), float, len(vector)))
+        self.total, self.toxic = np.array([k[0] for k in known], float), np.array([k[1] for k in known], float)
+        self.ids = [k[2] for k in known]
+        term = np.concatenate(terms)
+        order = np.argsort(term, kind="stable")
+        self.at = np.repeat(np.arange(len(known), dtype=np.int32), [len(t) for t in terms[1:]])[order]
+        self.weight = np.concatenate(weights)[order]
+        self.starts = np.searchsorted(term[order], np.arange(len(self.place) + 1))
+        often = np.flatnonzero(np.diff(self.starts) * self.FREQUENT >= max(1, len(known)))
+        self.row = np.full(len(self.place), -1)
+        self.row[often] = np.arange(len(often))
+        self.full = np.zeros((len(often), len(known)))
+        for k, t in enumerate(often):
+            part = slice(self.starts[t], self.starts[t + 1])
+            self.full[k, self.at[part]] = self.weight[part]
+
+    def cosines(self, vector: dict[str, float]) -> np.ndarray:
+        """The cosine of every example with ``vector``."""
+        found = sorted((self.place[t], w) for t, w in vector.items() if t in self.place)
+        if not found:
+            return np.zeros(len(self.total))
+        term, weight = np.array([f[0] for f in found]), np.array([f[1] for f in found])
+        row = self.row[term]
+        frequent = np.zeros(len(self.full))
+        frequent[row[row >= 0]] = weight[row >= 0]
+        low, high = self.starts[term[row < 0]], self.starts[term[row < 0] + 1]
+        parts = [slice(a, b) for a, b in zip(low.tolist(), high.tolist(), strict=True)]
+        out = frequent @ self.full
+        if parts:
+            out += np.bincount(np.concatenate([self.at[p] for p in parts]),
+                               np.concatenate([self.weight[p] for p in parts]) * np.repeat(weight[row < 0], high - low), len(out))
+        return out
 
     def nearest(self, vector: dict[str, float], k: int, without: int = -1) -> tuple[np.ndarray, np.ndarray]:
-        """(examples, cosines) of the nearest entries that hold ``k`` documents, ties included."""
-        found = [(w, *self.postings[t], self.maxima[t]) for t, w in vector.items() if t in self.postings]
-        if not found:
-            return np.zeros(0, int), np.zeros(0)
-        bound = sum(w * top for w, _, _, _, top in found)
-        order = np.argsort(-bound, kind="stable")
-        cosine = np.full(len(self.examples), -1.0)
-        least, read = -1.0, []
-        for n, block in enumerate(order):
-            if bound[block] < least - 1e-9:
-                break
-            low, high = block * self.BLOCK, min(len(cosine), (block + 1) * self.BLOCK)
-            cosine[low:high] = 0
-            for w, at, weight, starts, _ in found:
-                part = slice(starts[block], starts[block + 1])
-                cosine[at[part]] += w * weight[part]
-            read.append(np.arange(low, high))
-            if n % 8 == 7 or n < 2:
-                least = self._kth(np.concatenate(read), cosine, k, without)
-        seen = np.concatenate(read)
-        near = seen[cosine[seen] >= self._kth(seen, cosine, k, without) - 1e-9]
+        """(examples, cosines) of the nearest entries that hold ``k`` documents, ties included, nearest
+        first. One document of entry ``without`` does not count."""
+        cosine = self.cosines(vector)
+        # Every entry but ``without`` holds a document, so these are enough.
+        top = np.argpartition(-cosine, k)[:k + 1] if len(cosine) > k + 1 else np.arange(len(cosine))
+        top = top[np.argsort(-cosine[top], kind="stable")]
+        at = np.searchsorted(np.cumsum(self.total[top] - (top == without)), k)
+        least = cosine[top[at]] if at < len(top) else 0.0
+        near = np.flatnonzero((cosine >= least - 1e-9) & (cosine > 1e-9))
+        near = near[np.argsort(-cosine[near], kind="stable")]
         return near, cosine[near]
 
-    def _kth(self, seen: np.ndarray, cosine: np.ndarray, k: int, without: int) -> float:
-        """The cosine down to which the examples read so far hold ``k`` documents."""
-        seen = seen[np.argsort(-cosine[seen], kind="stable")]
-        held = np.cumsum(self.total[seen] - (seen == without))
-        at = np.searchsorted(held, k)
-        return cosine[seen[at]] if at < len(seen) else -1.0
-
     def vote(self, vector: dict[str, float], k: int, without: int = -1, label: int = 0) -> tuple[float, np.ndarray]:
-        """The toxic share of the nearest examples by weight, and these examples, nearest first. One
+        """The toxic share of the nearest examples by cosine, and these examples, nearest first. One
         document of entry ``without``, with ``label``, does not vote."""
         near, cosine = self.nearest(vector, k, without)
-        if not len(near):
-            return 0.0, near
-        weight = 1 / (0.02 + np.maximum(0, 1 - cosine))
-        total = weight * (self.total[near] - (near == without))
-        toxic = weight * (self.toxic[near] - label * (near == without))
-        return float(toxic.sum() / max(total.sum(), 1e-9)), near[np.argsort(-cosine, kind="stable")]
+        total = (cosine * (self.total[near] - (near == without))).sum()
+        toxic = (cosine * (self.toxic[near] - label * (near == without))).sum()
+        return float(toxic / total) if total > 0 else 0.0, near
 
 
 def isotonic(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -147,79 +118,89 @@ def isotonic(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> tuple[np.ndarr
 
 
 class Scorer:
-    """Terms, neighbours and calibration; scores one text at a time and remembers equal vectors."""
-
-    def __init__(self, idf: dict[str, float], examples: list[tuple], k: int):
-        self.terms, self.k = Terms(idf), k
-        groups: dict[tuple, list] = defaultdict(lambda: [0, 0, []])
-        for counts, total, toxic, ids in examples:
-            group = groups[counts]
-            group[0] += total
-            group[1] += toxic
-            group[2] = sorted([*group[2], *ids])[:3]
-        self.index = Neighbours([(self.terms.vector(c), *g) for c, g in groups.items()])
-        votes = [(self.index.vote(vector, k, n, label)[0], label, count)
-                 for n, (vector, total, toxic, _) in enumerate(self.index.examples)
-                 for label, count in ((1, toxic), (0, total - toxic)) if count]
+    """Word weights, neighbours and calibration; scores one text at a time."""
+
+    def __init__(self, weights: dict[str, float], telling: set[str], examples: Iterable[tuple[dict[str, int], int, int, list]], k: int):
+        self.weights, self.telling, self.k = weights, telling, k
+        self.index = Neighbours((self.vector(c), *rest) for c, *rest in examples)
+
+    def vector(self, counts: dict[str, int]) -> dict[str, float]:
+        """The vector of length 1 over the words that examples have."""
+        known = [t for t in counts if t in self.weights]
+        values = (1 + np.log([counts[t] for t in known])) * np.array([self.weights[t] for t in known])
+        return dict(zip(known, (values / max(1e-9, np.sqrt(values @ values))).tolist(), strict=True))
+
+    def calibrate(self, votes: list[tuple[float, int, int]]) -> None:
+        """Learns from (vote, label, documents) what share of documents with a vote is toxic."""
         self.curve = isotonic(*np.array(votes, float).T) if votes else None
-        self.done: dict[tuple, tuple[float, list]] = {}
 
     def score(self, text: str | None) -> tuple[float, list, list[str]]:
-        """(score, ids of the nearest examples, telling terms)"""
-        counts = self.terms.counts(text)
-        if counts not in self.done:
-            if len(self.done) > 200_000:
-                self.done = {}
-            vote, near = self.index.vote(self.terms.vector(counts), self.k)
-            calibrated = float(np.interp(vote, *self.curve)) if self.curve else 0.0
-            # The raw vote orders what the calibration puts on one step.
-            value = min(1.0, max(0.0, 0.98 * calibrated + 0.02 * vote))
-            self.done[counts] = value, [i for n in near[:3] for i in self.index.examples[n][3]][:3]
-        return *self.done[counts], [t for t, _ in counts]
-
-
-def fit(docs: DataFrame, labels: DataFrame, text: str = "text", max_examples: int = 20_000,
-        max_terms: int = 1_000, k: int = 25) -> Scorer:
+        """(score, ids of the nearest examples, telling words)"""
+        counts = word_counts(text)
+        vote, near = self.index.vote(self.vector(counts), self.k)
+        calibrated = float(np.interp(vote, *self.curve)) if self.curve else 0.0
+        # The raw vote orders what the calibration puts on one step.
+        value = min(1.0, max(0.0, 0.98 * calibrated + 0.02 * vote))
+        return value, [i for n in near[:3] for i in self.index.ids[n]][:3], sorted(self.telling.intersection(counts))
+
+
+def document_frequencies(docs: DataFrame, text: str, words: list[str]) -> np.ndarray:
+    """In how many of ``docs`` each of ``words`` occurs. Every task counts its documents first."""
+    shared = docs.sparkSession.sparkContext.broadcast(words)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        place, found = {w: k for k, w in enumerate(shared.value)}, np.zeros(len(shared.value), np.int64)
+        for batch in batches:
+            for value in batch.column(0).to_pylist():
+                seen = [place[w] for w in set(WORD.findall((value or "").lower())) if w in place]
+                found[seen] += 1
+        at = np.flatnonzero(found)
+        yield pa.RecordBatch.from_arrays([pa.array(at, pa.int64()), pa.array(found[at], pa.int64())], names=["word", "n"])
+
+    rows = docs.select(text).mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).toArrow()
+    out = np.zeros(len(words), np.int64)
+    out[rows.column("word").to_numpy()] = rows.column("n").to_numpy()
+    return out
+
+
+def fit(docs: DataFrame, labels: DataFrame, text: str = "text", max_examples: int = 20_000, k: int = 25) -> Scorer:
     """Learns from ``labels`` (doc_id, toxic) of ``docs``: at most ``max_examples`` of them, chosen by a
-    hash of their id, at most ``max_terms`` terms, and ``k`` neighbours. These bound what the driver
-    holds."""
+    hash of their id, which bounds what the driver holds, and ``k`` neighbours."""
     chosen = (labels.where(F.col("toxic").isNotNull()).select("doc_id", F.col("toxic").cast("int").alias("toxic"))
               .orderBy(F.xxhash64("doc_id", F.lit("sample")), "doc_id").limit(max_examples))
     rows = docs.select("doc_id", text).join(F.broadcast(chosen), "doc_id")
-    fields = "doc_id long, toxic int, terms array<string>"
 
-    def distinct_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             part = batch.to_pydict()
-            terms = [sorted({t for w in set(WORD.findall((x or "").lower())) for t in terms_of(w)}) for x in part[text]]
-            yield pa.RecordBatch.from_arrays([pa.array(part["doc_id"], pa.int64()), pa.array(part["toxic"], pa.int32()),
-                                              pa.array(terms, pa.list_(pa.string()))], names=["doc_id", "toxic", "terms"])
-
-    sizes = {r["toxic"]: r["count"] for r in rows.groupBy("toxic").count().collect()}
-    bad, good = sizes.get(1, 0), sizes.get(0, 0)
-    found = (rows.mapInArrow(distinct_terms, fields).select("toxic", F.explode("terms").alias("term"))
-             .groupBy("term").agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good")))
-    # Terms of at least a fiftieth of the toxic documents that are 8 times as frequent there, by how
-    # much they tell in all.
-    odds = F.log((F.col("bad") + 0.5) / (bad + 1.0) * (good + 1.0) / (F.col("good") + 0.5))
-    best = (found.where((F.col("bad") >= max(3, bad / 50)) & (odds > math.log(8))).withColumn("gain", odds * F.col("bad"))
-            .orderBy(F.desc("gain"), "term").limit(max_terms).collect())
-    whole = bad + good
-    idf = {r["term"]: math.log((whole + 1) / (r["bad"] + r["good"] + 1)) + 1 for r in best} | {BACKGROUND: 4.0}
-
-    def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        terms = Terms(idf)
-        for batch in batches:
-            part = batch.to_pydict()
-            counts = [[f"{t} {n}" for t, n in terms.counts(x)] for x in part[text]]
-            yield pa.RecordBatch.from_arrays([pa.array(part["doc_id"], pa.int64()), pa.array(part["toxic"], pa.int32()),
-                                              pa.array(counts, pa.list_(pa.string()))], names=["doc_id", "toxic", "terms"])
-
-    examples = (rows.mapInArrow(vectors, fields).groupBy("terms")
-                .agg(F.count(F.lit(1)).alias("n"), F.sum("toxic").alias("bad"), F.min("doc_id").alias("id")).collect())
-    split = [(tuple((t.split(" ")[0], int(t.split(" ")[1])) for t in r["terms"]), r["n"], r["bad"], [r["id"]])
-             for r in examples]
-    return Scorer(idf, split, k)
+            counts = [sorted(word_counts(x).items()) for x in part[text]]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(part["doc_id"], pa.int64()), pa.array(part["toxic"], pa.int32()),
+                 pa.array([[c[0] for c in x] for x in counts], pa.list_(pa.string())),
+                 pa.array([[c[1] for c in x] for x in counts], pa.list_(pa.int32()))], names=["doc_id", "toxic", "words", "times"])
+
+    found = (rows.mapInArrow(counted, "doc_id long, toxic int, words array<string>, times array<int>").groupBy("words", "times")
+             .agg(F.count(F.lit(1)).alias("n"), F.sum("toxic").alias("bad"), F.min("doc_id").alias("id")).orderBy("id").toArrow())
+    n, bad = found.column("n").to_numpy().astype(float), found.column("bad").to_numpy().astype(float)
+    lists = found.column("words").combine_chunks()
+    flat = pa.chunked_array([lists.flatten()], pa.string()).combine_chunks().dictionary_encode()
+    words, code = flat.dictionary.to_pylist(), flat.indices.to_numpy()
+    example = np.repeat(np.arange(len(n)), np.diff(lists.offsets.to_numpy()))
+    toxic = np.bincount(code, bad[example], len(words)) + 0.5
+    clean = np.bincount(code, (n - bad)[example], len(words)) + 0.5
+    odds = np.log(toxic / (bad.sum() + 1) * ((n - bad).sum() + 1) / clean) / np.sqrt(1 / toxic + 1 / clean)
+    idf = np.log((docs.count() + 1) / (document_frequencies(docs, text, words) + 1)) + 1
+    weights = dict(zip(words, (idf * (1 + np.maximum(0, odds))).tolist(), strict=True))
+    telling = {words[t] for t in np.flatnonzero(odds >= TELLING)}
+
+    def counts(e: int) -> dict[str, int]:
+        return dict(zip(found.column("words")[e].as_py(), found.column("times")[e].as_py(), strict=True))
+
+    ids = found.column("id").to_pylist()
+    scorer = Scorer(weights, telling, ((counts(e), n[e], bad[e], [ids[e]]) for e in range(len(n))), k)
+    scorer.calibrate([(scorer.index.vote(scorer.vector(counts(e)), k, e, label)[0], label, count)
+                      for e in range(len(n)) for label, count in ((1, bad[e]), (0, n[e] - bad[e])) if count])
+    return scorer
 
 
 def score(docs: DataFrame, scorer: Scorer, text: str = "text") -> DataFrame:

@@ -99,6 +99,16 @@ def test_toxicity_on_held_out_texts(spark):
     assert blank == 0
 
 
+def test_toxic_words_rare_among_toxic_texts_count(spark):
+    # Made-up insults, each in 2 or 3 of 200 toxic examples; the other words are as in clean texts.
+    insults = ["".join(random.Random(k).choices("abcdefghijklmnopqrstuvwxyz", k=9)) for k in range(80)]
+    texts = [prose(i, 40) + (f" {insults[i // 2 % 80]} you {insults[i // 2 % 80]}" if i % 2 else " and you") for i in range(480)]
+    docs = table(spark, texts)
+    labels = docs.where("doc_id < 400").select("doc_id", (F.col("doc_id") % 2).cast("int").alias("toxic"))
+    rows = {r.doc_id: r.score for r in toxicity.score(docs, toxicity.fit(docs, labels)).collect()}
+    assert min(rows[i] for i in range(401, 480, 2)) > max(rows[i] for i in range(400, 480, 2))
+
+
 def test_block_index_finds_the_nearest():
     pick = random.Random(3)
     rows = []
