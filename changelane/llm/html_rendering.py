@@ -1,7 +1,7 @@
 """Visible text of HTML pages, laid out as a browser would show it.
 
 A tree builder reads the tags in order, closes elements whose end tags are implied and skips what is
-not shown (scripts, styles, comments, hidden elements). Text flows into a writer that collapses white
+not shown (scripts, styles, comments, hidden elements, all but the texts of drawings). Text flows into a writer that collapses white
 space outside ``pre``, starts blocks on lines of their own with an empty line between paragraphs,
 marks and indents list items, and aligns the cells of tables in columns.
 
@@ -26,12 +26,17 @@ from pyspark.sql import types as T
 MARKUP = re.compile(
     r"""<(?:!--.*?(?:-->|\Z)|(/?)([a-zA-Z][^\s/>]*)((?>(?:[^>"']++|"[^"]*"|'[^']*')*))>|[!?/][^>]*+>)""", re.S)
 UNBALANCED = re.compile(r"<(/?)([a-zA-Z][^\s/>]*)([^>]*+)>")
-HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|style\s*=\s*["']?[^"'>]*?(?:display\s*:\s*none|visibility\s*:\s*hidden)""", re.I)
+ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""")
+MAY_HIDE = re.compile("hidden|style", re.I)
+# Parts of a style in which colons and semicolons do not separate declarations.
+STYLE_VALUES = re.compile(r"""/\*.*?\*/|"[^"]*"|'[^']*'|\([^)]*\)""", re.S)
 SPACES = str.maketrans("\t\n\r\f", "    ")
-SPAN = re.compile(r"""(col|row)span\s*=\s*["']?(\d{1,4})""", re.I)
 
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
-UNSEEN = set("script style template title noscript iframe object datalist svg math audio video".split())
+UNSEEN = set("script style template title noscript iframe object datalist audio video annotation annotation-xml".split())
+# Drawings show the text of these elements, unless it lies in those below.
+SVG_TEXT = ("text", "foreignobject")
+SVG_UNSEEN = set("defs desc metadata symbol clippath mask pattern marker".split())
 RAW = {t: re.compile(rf"</{t}(?=[\s/>])", re.I) for t in ("script", "style", "title", "textarea", "iframe")}
 # Empty lines around an element: 1 separates paragraphs, 0 only starts a new line.
 PARAGRAPHS = dict.fromkeys("p h1 h2 h3 h4 h5 h6 blockquote pre figure table ul ol dl menu hr".split(), 1)
@@ -49,6 +54,26 @@ P_ENDS = ({"p"}, {"table", "button", "object"} | CELLS)
 PAD = 40  # columns are aligned up to this width; longer cells stay whole
 
 
+def attributes_of(source: str) -> dict[str, str]:
+    """Names and values of a tag's attributes; of equal names the first counts."""
+    out: dict[str, str] = {}
+    for name, *values in ATTRIBUTE.findall(source):
+        out.setdefault(name.lower(), html.unescape("".join(values)))
+    return out
+
+
+def hides(source: str) -> bool:
+    """Whether a tag's attributes hide its element."""
+    if not MAY_HIDE.search(source):
+        return False
+    found = attributes_of(source)
+    style = {}
+    for part in STYLE_VALUES.sub(" ", found.get("style", "")).lower().split(";"):
+        name, _, value = part.partition(":")
+        style[name.strip()] = value.replace("!important", "").strip()
+    return "hidden" in found or style.get("display") == "none" or style.get("visibility") == "hidden"
+
+
 class Writer:
     """Text of one flow: the page or a table cell."""
 
@@ -125,20 +150,26 @@ class Page:
             if self.hidden_from is None and tag in ("br", "hr"):
                 out.breaks, out.space = (out.breaks + 1 if tag == "br" else 2), False
             return
+        drawing = self.count["svg"] and not self.count["foreignobject"]
+        if attributes.endswith("/") and (drawing or self.count["math"] or tag in ("svg", "math")):
+            return  # only there a slash ends the element
         self.open.append(tag)
         self.count[tag] += 1
-        if self.hidden_from is None and (tag in UNSEEN or attributes and HIDDEN.search(attributes)):
+        if self.hidden_from is None and (tag in UNSEEN or drawing and tag in SVG_UNSEEN or attributes and hides(attributes)):
             self.hidden_from = len(self.open)
         if self.hidden_from is not None:
             return
         if tag in ("td", "th") and self.tables:
-            spans = {k.lower(): min(int(n), 100) for k, n in SPAN.findall(attributes)}
-            self.tables[-1]["span"] = (max(1, spans.get("col", 1)), max(1, spans.get("row", 1)))
+            found = attributes_of(attributes) if "span" in attributes.lower() else {}
+            sizes = [re.match(r"\s*(\d{1,4})", found.get(n, "")) for n in ("colspan", "rowspan")]
+            self.tables[-1]["span"] = tuple(min(100, max(1, int(n[1]))) if n else 1 for n in sizes)
             self.writers.append(Writer())
         elif tag in BLOCKS:
             nested = tag in ("ul", "ol", "menu") and self.lists
             out.line(0 if nested else BLOCKS[tag])
-        if tag == "table":
+        if drawing and tag == "text":
+            out.space = True  # texts of a drawing stand apart
+        elif tag == "table":
             self.tables.append({"rows": [], "below": {}, "span": (1, 1)})
         elif tag == "tr" and self.tables:
             self._new_row()
@@ -215,6 +246,8 @@ class Page:
             self.writers[-1].mark = ""
 
     def text(self, value: str) -> None:
+        if self.count["svg"] and not any(self.count[t] for t in SVG_TEXT):
+            return
         if self.hidden_from is None and value:
             value = html.unescape(value) if "&" in value else value
             self.writers[-1].text(value, keep=bool(self.count["pre"] or self.count["textarea"]))
@@ -240,7 +273,7 @@ def render(source: str) -> str:
             page.end(name)
         elif name:
             page.start(name, found[3])
-            if name in RAW:  # no markup inside
+            if name in RAW and page.open[-1:] == [name]:  # no markup inside
                 close = RAW[name].search(source, at)
                 page.text(source[at:close.start() if close else len(source)])
                 at = close.start() if close else len(source)
