@@ -4,7 +4,7 @@
 rebuilds from them the normaliser (character map, space handling), the metaspace marker, the
 vocabulary with its scores and the byte fallback: a unigram model keeps its scores, a BPE model gets
 its merges in score order. ``encode`` runs batches of Arrow columns through it on several threads,
-decodes them again and verifies parity with the SentencePiece library on a fixed share of the texts.
+decodes them again and verifies the parity of every text with the SentencePiece library.
 
 Defined results for odd input: a null text has null ids, 0 tokens and a null ``roundtrip``; an empty
 text has no ids; repeated rows get equal ids each; an empty table gives an empty result; further
@@ -128,12 +128,12 @@ def build_tokenizer(model: Model):
 
 
 def encode(docs: DataFrame, model_path: str, text: str = "text", threads: int = 2,
-           parity_share: int = 100, batch_chars: int = 2_000_000) -> DataFrame:
+           parity_share: int = 1, batch_chars: int = 2_000_000) -> DataFrame:
     """``docs`` with ``token_ids``, ``n_tokens``, ``decoded``, ``roundtrip`` (the decoded ids give the
     normalised text) and ``parity``.
 
-    ``parity`` compares the ids with those of the SentencePiece library for about one text in
-    ``parity_share``, chosen by the text itself, and is null for the rest. Texts of a batch are
+    ``parity`` compares the ids of every text with those of the SentencePiece library. A larger
+    ``parity_share`` compares about one text in so many, and is null for the rest. Texts of a batch are
     encoded in groups of about ``batch_chars`` characters, which bounds what a worker holds.
     """
     with open(model_path, "rb") as f:

@@ -87,6 +87,11 @@ def test_token_ids_round_trip(spark):
     assert rows[3].decoded == texts[3] and rows[7].token_ids == rows[8].token_ids
 
 
+def test_parity_is_verified_for_every_text(spark):
+    rows = sentencepiece_codec.encode(table(spark, [prose(k, 20) for k in range(40)]), tokenizer_path()).collect()
+    assert [r.parity for r in rows] == [True] * 40
+
+
 def test_toxicity_on_held_out_texts(spark):
     # Made-up insults stand for toxic words.
     texts = [prose(i, 60) + (" zorgface you blimpwit zorgface" if i % 4 == 0 else "") for i in range(200)]
