@@ -1,7 +1,8 @@
 """Personal data replaced by surrogates of the same type and form.
 
 Addresses, phone and card numbers, network addresses, access tokens and titled names are found by
-pattern. Each distinct entity gets one keyed replacement for the whole corpus, so equal mentions
+pattern. All capitalised words after a title are names, and are replaced wherever they recur in the
+document. Each distinct entity gets one keyed replacement for the whole corpus, so equal mentions
 stay equal (coreference). A replacement keeps the form: digits become digits, letters letters of the
 same case, network addresses stay valid, and a name is drawn from a list for the gender of its title
 and written in the case of the original. Replacements are checked against each other and against
@@ -24,19 +25,23 @@ from changelane.session import new_work_dir
 
 # Patterns start only where a token starts and use possessive repeats, so that a long run of
 # letters or digits is scanned once.
-EMAIL = r"(?<![\w.%+-])[\w.%+-]{1,64}+@[A-Za-z0-9-]{1,63}+(?:\.[A-Za-z0-9-]{1,63}+){1,8}+"
+EMAIL = (r"(?<![\p{L}\p{M}\w.%+-])[\p{L}\p{M}\w.%+-]{1,64}+@[\p{L}\p{M}0-9-]{1,63}+"
+         r"(?:\.[\p{L}\p{M}0-9-]{1,63}+){1,8}+")
 IPV4 = r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)"
-PHONE = r"(?<![\d+])\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,3}(?!\d)"
+# At least seven digits in all; the first group may be a single digit, and four pairs may follow it.
+PHONE = (r"(?<![\d+])\+(?=(?:[ .()-]{0,3}\d){7})\d{1,3}[ .-]?(?:\(0\)[ .-]?)?\(?\d{1,4}\)?"
+         r"(?:(?:[ .-]?\d\d){4}|(?:[ .-]?\d{2,4}){2,3})(?!\d)")
 LOCAL_PHONE = r"(?<![\d+])\(?\d{3}\)?[ .-]\d{3}[.-]\d{4}(?!\d)"
 CARD = r"(?<![\d.])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3})(?!\d)"
 TOKEN = r"(?<![0-9A-Za-z])(?:[0-9a-f]{32,64}|[0-9A-F]{32,64})(?![0-9A-Za-z])"
 MALE = r"(?<=\b(?:Mr|Mr\.|Herr|Monsieur|Señor|Sr\.) )\p{Lu}[\p{L}'-]{1,40}+"
 FEMALE = r"(?<=\b(?:Mrs|Mrs\.|Ms|Ms\.|Miss|Frau|Madame|Señora|Sra\.) )\p{Lu}[\p{L}'-]{1,40}+"
+MORE_NAMES = r"(?: \p{Lu}[\p{L}'-]{1,40}+)*+"
 # The first character decides which patterns are tried at all; most places in a text try none.
 ENTITY = (rf"(?=[0-9+(])(?:{IPV4}|{PHONE}|{LOCAL_PHONE}|{CARD})|(?=[0-9a-fA-F]{{32}}){TOKEN}"
           rf"|(?=\p{{Lu}})(?:{MALE}|{FEMALE})|{EMAIL}")
 
-WORKING = ("_found", "_male", "_row", "_map")
+WORKING = ("_found", "_male", "_names", "_pattern", "_row", "_map")
 
 # Names that stand in for detected ones, by the gender of the title and the script.
 LATIN_MALE = "Adrian Bruno Carlos David Emil Felix Georg Hugo Ivan Jonas Karl Leon Martin Noel Oscar".split()
@@ -59,8 +64,8 @@ def _same_form(value: Column, stream: Column) -> Column:
         # Two hexadecimal digits of the stream for each character; longer values go round.
         n = F.conv(F.substr(stream, F.pmod(i * 2, F.lit(62)) + 1, F.lit(2)), 16, 10).cast("int") + i
         return (F.when(c.rlike("[0-9]"), F.pmod(n, F.lit(10)).cast("string"))
-                .when(c.rlike("[a-z]"), F.char(F.pmod(n, F.lit(26)) + 97))
-                .when(c.rlike("[A-Z]"), F.char(F.pmod(n, F.lit(26)) + 65)).otherwise(c))
+                .when(c.rlike(r"\p{Lu}"), F.char(F.pmod(n, F.lit(26)) + 65))
+                .when(c.rlike(r"[\p{L}\p{M}]"), F.char(F.pmod(n, F.lit(26)) + 97)).otherwise(c))
 
     return F.array_join(F.transform(chars, swap), "")
 
@@ -129,16 +134,33 @@ def surrogate_table(spark: SparkSession, entities: DataFrame, key: str, work: st
             return settled
 
 
+def name_parts(text: Column, pattern: str) -> Column:
+    """The distinct words of all names whose first word fits ``pattern``, without a genitive's ending."""
+    names = F.regexp_extract_all(text, F.lit(f"{pattern}{MORE_NAMES}"), F.lit(0))
+    return F.array_distinct(F.transform(F.flatten(F.transform(names, lambda n: F.split(n, " "))),
+                                        lambda n: F.regexp_replace(n, "(?:'s|['-]+)$", "")))
+
+
+def entities_with(names: Column) -> Column:
+    """The pattern of all entities of a document that has ``names``, which hold letters, ' and - only."""
+    # In descending order, a name comes before those that it begins with.
+    listed = F.array_join(F.sort_array(names, False), "|")
+    return F.when(F.size(names) == 0, F.lit(ENTITY)).otherwise(F.concat(
+        F.lit(r"(?<![\p{L}\p{M}\w])(?:"), listed,
+        F.lit(rf")(?![\p{{L}}\p{{M}}\w]|[\p{{L}}\p{{M}}\w.%+-]{{0,64}}+@)|{ENTITY}")))
+
+
 def replace_entities(docs: DataFrame, key: str, text: str = "text", id_col: str = "doc_id") -> DataFrame:
     """``docs`` with every entity in ``text`` replaced, and ``n_entities``."""
     spark = docs.sparkSession
     work = new_work_dir(spark, "surrogates")
-    found = docs.drop("n_entities", *WORKING).withColumn(
-        "_found", F.coalesce(F.regexp_extract_all(F.col(text), F.lit(ENTITY), F.lit(0)), F.array()))
-    plain = found.drop("_found").where(~F.coalesce(F.col(text).rlike(ENTITY), F.lit(False))).withColumn(
-        "n_entities", F.lit(0))
-    marked = found.where(F.size("_found") > 0).withColumn(
-        "_male", F.regexp_extract_all(F.col(text), F.lit(MALE), F.lit(0))).withColumn(
+    docs = docs.drop("n_entities", *WORKING)
+    holds = F.coalesce(F.col(text).rlike(ENTITY), F.lit(False))
+    plain = docs.where(~holds).withColumn("n_entities", F.lit(0))
+    marked = docs.where(holds).withColumn("_male", name_parts(F.col(text), MALE)).withColumn(
+        "_names", F.array_union("_male", name_parts(F.col(text), FEMALE))).withColumn(
+        "_pattern", entities_with(F.col("_names"))).withColumn(
+        "_found", F.regexp_extract_all(F.col(text), F.col("_pattern"), F.lit(0))).withColumn(
         "_row", F.xxhash64(F.col(id_col), F.col(text)))
     marked.write.parquet(f"{work}/marked")
     marked = spark.read.parquet(f"{work}/marked")
@@ -149,12 +171,8 @@ def replace_entities(docs: DataFrame, key: str, text: str = "text", id_col: str
              .agg(F.map_from_entries(F.array_distinct(F.collect_list(F.struct("value", "surrogate"))))
                   .alias("_map")))
     # Pieces between entities and the entities' surrogates, taken in turn.
-    rebuilt = F.expr(f"""array_join(zip_with(split(`{text}`, '{_sql(ENTITY)}', -1), _found,
+    rebuilt = F.expr(f"""array_join(zip_with(split(`{text}`, _pattern, -1), _found,
         (piece, value) -> concat(piece, coalesce(_map[value], ''))), '')""")
     replaced = (marked.join(swaps, "_row").withColumn("n_entities", F.size("_found"))
                 .withColumn(text, rebuilt).drop(*WORKING))
     return plain.unionByName(replaced)
-
-
-def _sql(pattern: str) -> str:
-    return pattern.replace("\\", "\\\\").replace("'", "\\'")
