@@ -48,7 +48,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     known = read_table(spark, folder, "labels").where(~held_out(F.col("doc_id")))
     return toxicity.score(docs, toxicity.fit(docs, known)).select(
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
-        (F.col("score") >= 0.3).cast("int").alias("predicted"), "neighbours", "terms")
+        (F.col("score") >= toxicity.TOXIC).cast("int").alias("predicted"), "neighbours", "terms")
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 WORD = re.compile(r"[^\W\d_]+")
+TOXIC = 0.3  # score from which a text counts as toxic
 TELLING = 3.0  # standard errors from which a word is shown as evidence
 
 

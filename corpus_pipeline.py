@@ -19,7 +19,7 @@ from changelane.sources.tables import read_table
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the labelled examples call toxic go."""
     scorer = toxicity.fit(docs, read_table(spark, folder, "labels"))
-    return toxicity.score(docs, scorer).where("score < 0.5").select(*docs.columns)
+    return toxicity.score(docs, scorer).where(F.col("score") < toxicity.TOXIC).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
