@@ -120,7 +120,9 @@ def build(rows: DataFrame, leaf: Column, group: str, order: Sequence[str], fanou
     above = _trees(last.select(F.col("all").alias("tree"), "at", "n", F.col("top").alias("hash")), groups, fanout)
     root = above[-1].select("hash").first()
     end = spark.range(1).select(F.lit("").alias("tree"), F.lit("").alias("top"), F.array().cast(PATH).alias("path"))
-    tops = last.select("tree", "top", "at").join(_paths(above, end, fanout).select("at", "path"), "at").drop("at")
+    path = new_work_dir(spark, "merkle-tops")
+    last.select("tree", "top", "at").join(_paths(above, end, fanout).select("at", "path"), "at").drop("at").write.parquet(path)
+    tops = spark.read.parquet(path)
 
     return (placed.join(_paths(levels, tops, fanout), ["tree", "at"]).withColumnRenamed("top", "subroot")
             .withColumn("root", F.lit(root and root[0])).drop("tree", "at", "n"))
