@@ -52,8 +52,9 @@ def micros_text(ts: Column) -> Column:
 
 
 def parse_time_text(text: Column) -> Column:
-    """Parse 'yyyy-MM-dd HH:mm:ss[.ffffff]' with a space or a 'T' between date and time."""
-    return F.to_timestamp(F.regexp_replace(text, "T", " "))
+    """'yyyy-MM-dd HH:mm:ss[.ffffff]' as a UTC time, with a space or a 'T' between date and time; null if it
+    is neither."""
+    return F.concat(text, F.lit("Z")).try_cast("timestamp")
 
 
 def random_whole_second(key: Column, start: str, end: str, seed: int) -> Column:

@@ -68,10 +68,11 @@ def split_keys(df: DataFrame, keys: Sequence[str], order_col: str,
         # reduce to empty relations that the optimizer removes.
         return df.withColumn(CHUNK, F.lit(0).cast("long")).withColumn(HOT, F.lit(False)), False
     o = order_value(df, order_col)
-    stats = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.min(o).alias("_lo"),
-                                  F.max(o).alias("_hi"))
-    total = stats.select(F.sum("_n")).scalar()
-    size = F.greatest(F.lit(rows_per_chunk).cast("double"), F.ceil(total / F.lit(max_chunks)))
+    stats = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    most, total = stats.agg(F.max("_n"), F.sum("_n")).first()
+    size = max(rows_per_chunk, -(-(total or 0) // max_chunks))
+    if (most or 0) <= size:
+        return split_keys(df, keys, order_col, None)
     # At most max_chunks keys pass this filter: safe to broadcast at any data size.
     hot = (stats.where(F.col("_n") > size)
            .select(*keys, F.least(F.ceil(F.col("_n") / size), F.lit(MAX_RANGES)).alias("_pieces")))
@@ -84,8 +85,6 @@ def split_keys(df: DataFrame, keys: Sequence[str], order_col: str,
     path = new_work_dir(df.sparkSession, "key-ranges")
     cuts.select(*keys, ends.alias("_cuts")).write.parquet(path)
     ranges = df.sparkSession.read.parquet(path)
-    if ranges.isEmpty():
-        return split_keys(df, keys, order_col, None)
     out = df.join(F.broadcast(ranges), keys, "left")
     chunk = F.coalesce(F.size(F.filter("_cuts", lambda c: c < o)), F.lit(0)).cast("long")
     return (out.withColumn(HOT, F.col("_cuts").isNotNull())

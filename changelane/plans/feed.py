@@ -8,6 +8,7 @@ at a version are per-user maxima over commit order (partial aggregates, safe for
 
 from __future__ import annotations
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,7 +16,10 @@ from changelane.functions import timestamps as ts
 from changelane.functions.timestamps import utc_date
 from changelane.operators import keyed_order as ko
 from changelane.operators.scd import ChangeSpec, apply_scd2
-from changelane.sources.tables import user_feed
+from changelane.session import new_work_dir
+from changelane.sources import storage
+from changelane.sources.tables import table_path, user_feed
+from changelane.streaming.append_only import watch
 
 KEY = "userid"
 VERSION = "_commit_version"
@@ -195,9 +199,21 @@ def q_feed_commit_summary(spark: SparkSession, root: str) -> DataFrame:
     return commit_summary(user_feed(spark, root))
 
 
-def q_append_only_violations(spark: SparkSession, root: str) -> DataFrame:
-    """Commits that update or delete rows of a table required to be append-only."""
-    return non_insert_commits(user_feed(spark, root))
+def q_append_only_violations(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Commits that update or delete rows of a table required to be append-only.
+
+    A stream over the table's feed runs first. The error that stops it, naming the first such commit, is kept
+    in the work folder as ``stopped.txt``.
+    """
+    feed, work = user_feed(spark, root), work or new_work_dir(spark, "append_only_violations")
+    try:
+        # With a wildcard the table may be a file as well as a folder.
+        watch(spark.readStream.schema(feed.schema).parquet(table_path(root, "user_feed") + "*"), f"{work}/checkpoint")
+    except StreamingQueryException as stopped:
+        if "not append-only" not in str(stopped):
+            raise
+        storage.write_text(spark, f"{work}/stopped.txt", str(stopped))
+    return non_insert_commits(feed)
 
 
 def q_replica_as_of_version(spark: SparkSession, root: str, version: int = 150_000) -> DataFrame:

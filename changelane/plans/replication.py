@@ -10,6 +10,8 @@ modifiedtime rank below all others. Deletes are recognised by operation ignoring
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,20 +19,25 @@ from changelane.functions.batch_names import BATCH_NAME_PATTERN
 from changelane.operators.scd import ChangeSpec, apply_scd1
 from changelane.plans import export as ex
 from changelane.plans import feed as fd
+from changelane.plans import snapshots as sn
 from changelane.session import new_work_dir
-from changelane.sources import csv_format
-from changelane.sources.tables import export_control, user_feed
+from changelane.sources import csv_format, storage
+from changelane.sources.tables import export_control, user_feed, user_snapshots
 from changelane.streaming.scd_stream import (ScdStreamSink, TargetTable, declare_target,
                                              read_target, run_to_end)
 
 FEED_SOURCE = "cdc_data.user_feed"
-BATCH_ORDER, LINE_ORDER, TIME_ORDER = "_batch_file", "_line", "_time"
+ACCOUNT_SOURCE = "cdc_data.account_feed"
+BATCH_SOURCE, BATCH_ORDER, LINE_ORDER, TIME_ORDER = "_batch_source", "_batch_file", "_line", "_time"
 UNTIMED = "timestamp '0001-01-01 00:00:00Z'"  # stands for a missing time in the order of changes
 
 # Ingest: key userid, sequence modifiedtime then commit order; operation left out.
 INGEST_SPEC = ChangeSpec(keys=["userid"], sequence_by=[TIME_ORDER, BATCH_ORDER, LINE_ORDER],
                          apply_as_deletes="lower(operation) = 'delete'",
-                         except_columns=["operation", TIME_ORDER, BATCH_ORDER, LINE_ORDER])
+                         except_columns=["operation", BATCH_SOURCE, TIME_ORDER, BATCH_ORDER, LINE_ORDER])
+# The same for batches of several sources, whose user ids do not mix.
+SOURCES_SPEC = replace(INGEST_SPEC, keys=[BATCH_SOURCE, "userid"],
+                       except_columns=["operation", TIME_ORDER, BATCH_ORDER, LINE_ORDER])
 SCD1_COMMENT = "Current-state replica of the user table (SCD type 1)."
 SCD2_COMMENT = "History replica of the user table (SCD type 2)."
 SILVER = {"quality": "silver"}
@@ -48,10 +55,12 @@ def exporter(spark: SparkSession, root: str, work: str) -> ex.FeedExporter:
 
 def landing_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None
                    ) -> DataFrame:
-    """New landing files as a stream, each row tagged with its batch file's counter."""
+    """New landing files as a stream, each row tagged with its batch's source and counter."""
     src = csv_format.read_csv_stream(spark, landing, max_files_per_trigger=max_files_per_trigger)
-    counter = F.regexp_extract(F.col("_metadata.file_name"), BATCH_NAME_PATTERN, 2)
-    return src.withColumns({BATCH_ORDER: counter.cast("decimal(38,0)"),
+    # A batch is a file or a folder of files.
+    batch = F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+_[0-9]+\.csv)(/part-[^/]*)?$", 1)
+    return src.withColumns({BATCH_SOURCE: F.regexp_extract(batch, BATCH_NAME_PATTERN, 1),
+                            BATCH_ORDER: F.regexp_extract(batch, BATCH_NAME_PATTERN, 2).cast("decimal(38,0)"),
                             TIME_ORDER: F.coalesce("modifiedtime", F.expr(UNTIMED))})
 
 
@@ -76,7 +85,7 @@ def scd1_columns(df: DataFrame) -> DataFrame:
 
 def scd2_columns(df: DataFrame) -> DataFrame:
     return df.select("userid", "name", "city", "modifiedtime",
-                     F.nullif("valid_from", F.expr(UNTIMED)).alias("valid_from"), "valid_to")
+                     *[F.nullif(c, F.expr(UNTIMED)).alias(c) for c in ("valid_from", "valid_to")])
 
 
 def q_feed_export_batch(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
@@ -146,6 +155,36 @@ def q_feed_replication(spark: SparkSession, root: str, work: str | None = None,
     return scd1_columns(read_target(spark, t1))
 
 
+def replicate_sources(spark: SparkSession, feeds: dict[str, DataFrame], control: DataFrame, work: str) -> DataFrame:
+    """Export what is pending of every source in ``feeds`` that ``control`` lists, one batch each, and keep one
+    current-state replica of all: delta_table_name, userid, name, city, modifiedtime."""
+    listed = {r[0] for r in ex.chosen_rows(control).where(F.col("_source").isin([n.lower() for n in feeds])).select("_source").collect()}
+    for name, feed in feeds.items():
+        if name.lower() in listed:
+            ex.FeedExporter(spark, feed, f"{work}/control", f"{work}/landing", f"{work}/staging", name, seed_control=control).export_once()
+    target = TargetTable("cdc_data.replicas", f"{work}/replicas", "Current-state replicas of all registered sources.", SILVER)
+    declare_target(spark, target, f"{BATCH_SOURCE} STRING, {SCD1_DDL}")
+    if storage.exists(spark, f"{work}/landing"):
+        sink = ScdStreamSink(spark, f"{work}/state", SOURCES_SPEC, scd1=target, set_aside_invalid=True, line_order=LINE_ORDER)
+        run_to_end(landing_stream(spark, f"{work}/landing"), sink, f"{work}/checkpoint")
+    rows = read_target(spark, target)
+    rows = spark.table(target.name) if rows is None else rows
+    prefixes = ex.chosen_rows(storage.read_latest(spark, f"{work}/control") if listed else control).select(
+        "_source", F.regexp_extract(ex.FILE, BATCH_NAME_PATTERN, 1).alias(BATCH_SOURCE))
+    names = spark.createDataFrame([(n, n.lower()) for n in feeds], "delta_table_name string, _source string").join(prefixes, "_source")
+    return rows.join(F.broadcast(names), BATCH_SOURCE).select("delta_table_name", "userid", "name", "city", "modifiedtime")
+
+
+def replicate_registered_sources(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Whole replication of two sources: the user feed, and the accounts, whose changes come from comparing
+    snapshots and count as committed at midnight of their day."""
+    day = F.col(sn.DATE)
+    accounts = sn.snapshot_diff(user_snapshots(spark, root)).withColumns({
+        fd.VERSION: F.unix_date(day).cast("long"), fd.COMMIT_TS: F.timestamp_seconds(F.unix_date(day) * F.lit(86400))})
+    return replicate_sources(spark, {FEED_SOURCE: user_feed(spark, root), ACCOUNT_SOURCE: accounts}, export_control(spark, root),
+                             work or new_work_dir(spark, "replicate_registered_sources"))
+
+
 def reconcile(replica: DataFrame, source: DataFrame, feed: DataFrame) -> DataFrame:
     """Differences between a replica and the source's true state, flagged when back-dated
     edits explain them."""
@@ -216,8 +255,6 @@ def q_register_feed_sources(spark: SparkSession, root: str, work: str | None = N
                             names: list[str] | None = None) -> DataFrame:
     """Register sources with a far-past bookmark and batch 0, skipping those present."""
     work = work or new_work_dir(spark, "register_feed_sources")
-    from changelane.sources import storage
-
     spark.sql("CREATE SCHEMA IF NOT EXISTS cdc_data")
     spark.sql(ex.control_ddl("cdc_data.export_control", f"{work}/declared"))
     control_root = f"{work}/control"

@@ -8,24 +8,26 @@ daily replay applies the whole log one arrival day at a time.
 
 from __future__ import annotations
 
-from datetime import timedelta
+from dataclasses import replace
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from changelane.functions.timestamps import utc_date
 from changelane.operators.keyed_order import DEFAULT_ROWS_PER_CHUNK
 from changelane.operators.scd import ChangeSpec, apply_scd1, apply_scd2
 from changelane.plans.users import KEY, SCD1_SPEC, SCD2_CITY_UNTRACKED_SPEC
 from changelane.session import new_work_dir
-from changelane.sources import storage
+from changelane.sources.buckets import BUCKET, VERSION, BucketTable, bucket_of
 from changelane.sources.tables import user_changes
-from changelane.streaming.scd_stream import (ScdStreamSink, SourceGuard, TargetTable,
-                                             declare_target, merge_scd1_state, merge_scd2,
-                                             read_target, run_to_end, scd1_target)
+from changelane.streaming.scd_stream import (ScdStreamSink, SourceGuard, TargetTable, declare_target, merge_scd1,
+                                             merge_scd2, read_target, run_to_end, scd1_target)
 
 USERS_DDL_SCD2 = "user_id BIGINT, name STRING, city STRING, valid_from BIGINT, valid_to BIGINT"
 USERS_DDL_SCD1 = "user_id BIGINT, name STRING, city STRING"
+ROUNDS_PER_JOB = 100
 
 
 def source_stream(spark: SparkSession, source_dir: str, schema, view: str | None = None,
@@ -55,75 +57,97 @@ def run_users_stream(spark: SparkSession, source_dir: str, schema, work: str, sp
     sink = ScdStreamSink(spark, f"{work}/state", spec,
                          scd1=target if scd_type == 1 else None,
                          scd2=target if scd_type == 2 else None,
-                         guard=SourceGuard(spark, source_dir, f"{work}/source_manifest.json")
+                         guard=SourceGuard(spark, source_dir, f"{work}/source_files")
                          if guard else None)
     src = source_stream(spark, source_dir, schema, view="users",
                         max_files_per_trigger=max_files_per_trigger)
     run_to_end(src, sink, f"{work}/checkpoint")
     out = read_target(spark, target)
+    if out is None:
+        return spark.table(name).drop(BUCKET)
     cols = ["user_id", "name", "city"] + (["valid_from", "valid_to"] if scd_type == 2 else [])
     return out.select(*cols)
 
 
-def merge_scd1_batch(state: DataFrame, batch: DataFrame, spec: ChangeSpec = SCD1_SPEC) -> DataFrame:
-    """Apply a new slice of the log to an SCD 1 state (with tombstones and winning sequences)."""
-    return merge_scd1_state(state, batch, spec)
-
-
 def scd1_merge_batch(spark: SparkSession, root: str, work: str | None = None,
                      cutoff: str = "2025-01-01T00:00:00Z") -> DataFrame:
     """Upsert the rows arriving at or after ``cutoff`` into the current-state table built from
-    the earlier rows (and its kept state)."""
+    the earlier rows (and its kept state). Only the key buckets of these rows are written again."""
     work = work or new_work_dir(spark, "scd1_merge_batch")
-    log = user_changes(spark, root)
-    c = F.to_timestamp(F.lit(cutoff))
-    state = apply_scd1(log.where(F.col("arrived_at") < c), SCD1_SPEC, keep_state=True)
-    spath = storage.write_version(state, f"{work}/state", 1)
-    merged = merge_scd1_state(spark.read.parquet(spath), log.where(F.col("arrived_at") >= c), SCD1_SPEC)
-    mpath = storage.write_version(merged, f"{work}/state", 2)
-    return scd1_target(spark.read.parquet(mpath), SCD1_SPEC).select(KEY, "name", "city")
+    changes, c = user_changes(spark, root), F.to_timestamp(F.lit(cutoff))
+    log, state = BucketTable(spark, f"{work}/log", [KEY]), BucketTable(spark, f"{work}/state", [KEY])
+    for version, rows in enumerate((changes.where(F.col("arrived_at") < c), changes.where(F.col("arrived_at") >= c)), start=1):
+        touched = log.append(rows, version)
+        if touched:
+            merge_scd1(state, touched, version, SCD1_SPEC)
+    return scd1_target(_or_empty(state, apply_scd1(changes.limit(0), SCD1_SPEC, keep_state=True)), SCD1_SPEC).select(KEY, "name", "city")
 
 
 def scd2_merge_batch(spark: SparkSession, root: str, work: str | None = None,
                      cutoff: str = "2025-01-01T00:00:00Z") -> DataFrame:
     """Merge the rows arriving at or after ``cutoff`` into the history built from earlier rows;
-    only users touched by the batch are rewritten, from the kept change log."""
+    only the key buckets that the batch touches are rewritten, from the kept change log."""
     work = work or new_work_dir(spark, "scd2_merge_batch")
-    log = user_changes(spark, root)
-    c = F.to_timestamp(F.lit(cutoff))
-    before, batch = log.where(F.col("arrived_at") < c), log.where(F.col("arrived_at") >= c)
-    before.write.parquet(f"{work}/log/part-1")
-    batch.write.parquet(f"{work}/log/part-2")
-    hist0 = apply_scd2(spark.read.parquet(f"{work}/log/part-1"), SCD2_CITY_UNTRACKED_SPEC)
-    h0 = storage.write_version(hist0, f"{work}/history", 1)
-    kept = spark.read.parquet(f"{work}/log/part-1", f"{work}/log/part-2")
-    merged = merge_scd2(spark.read.parquet(h0), kept, spark.read.parquet(f"{work}/log/part-2"),
-                        SCD2_CITY_UNTRACKED_SPEC)
-    return spark.read.parquet(storage.write_version(merged, f"{work}/history", 2))
+    changes, c = user_changes(spark, root), F.to_timestamp(F.lit(cutoff))
+    log, history = BucketTable(spark, f"{work}/log", [KEY]), BucketTable(spark, f"{work}/history", [KEY])
+    for version, rows in enumerate((changes.where(F.col("arrived_at") < c), changes.where(F.col("arrived_at") >= c)), start=1):
+        touched = log.append(rows, version)
+        if touched:
+            merge_scd2(log, history, touched, version, SCD2_CITY_UNTRACKED_SPEC)
+    return _or_empty(history, apply_scd2(changes.limit(0), SCD2_CITY_UNTRACKED_SPEC, rows_per_chunk=None))
 
 
-def scd2_daily_arrival_replay(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
-    """Apply the log one UTC arrival day at a time onto the previous day's history.
+def _or_empty(table: BucketTable, empty: DataFrame) -> DataFrame:
+    found = table.read()
+    return empty if found is None else found
+
 
-    The day list (one value per day) is the only thing collected. A round reads that day's
-    arrivals and the changes kept so far straight from the log (arrival-time filters reach the
-    Parquet scan), re-applies only the touched users' affected tails, and writes the history as
-    a new version, which the next round reads back. Whether any user has enough changes to be split
-    is asked once for the whole log, not in every round.
+def replay(changes: DataFrame, work: str, days: int, rounds_per_job: int = ROUNDS_PER_JOB
+           ) -> tuple[BucketTable, list[tuple[int, date]]]:
+    """Apply a change log in rounds of ``days`` UTC arrival days, each onto the history of the round before.
+
+    The log is laid out by key bucket first. A round makes the histories of the buckets that its arrivals
+    fall into, from their changes up to its last day; all others keep their files. One job does the work of
+    several rounds side by side, as these need only the log, and the rounds are published in order. Which
+    buckets a round touches comes to the driver, and so does whether any user has enough changes to be split.
+    Returns the history, with a version for every round, and the rounds' numbers and first days.
     """
-    work = work or new_work_dir(spark, "scd2_daily_arrival_replay")
-    log = user_changes(spark, root)
-    days = [r["_day"] for r in log.select(utc_date(F.col("arrived_at")).alias("_day")).distinct()
-            .orderBy("_day").collect()]
-    most = log.groupBy(KEY).count().agg(F.max("count").alias("n")).first()["n"] or 0
+    spark, day = changes.sparkSession, utc_date(F.col("arrived_at"))
+    history = BucketTable(spark, f"{work}/history", [KEY])
+    (changes.withColumn(BUCKET, bucket_of([KEY])).hint("rebalance", BUCKET).write.partitionBy(BUCKET).parquet(f"{work}/log"))
+    log = spark.read.schema(T.StructType([*changes.schema.fields, T.StructField(BUCKET, T.IntegerType())])).parquet(f"{work}/log")
+    first = log.agg(F.min(day)).first()[0]
+    number = F.floor(F.date_diff(day, F.lit(first)) / days).cast("int")
+    rounds = log.groupBy(number.alias("n")).agg(F.collect_set(BUCKET).alias("touched")).orderBy("n").collect()
+    most = log.groupBy(KEY).count().agg(F.max("count")).first()[0] or 0
     split = DEFAULT_ROWS_PER_CHUNK if most > DEFAULT_ROWS_PER_CHUNK else None
-    history = None
-    for i, day in enumerate(days, start=1):
-        start = F.to_timestamp(F.lit(f"{day.isoformat()}T00:00:00Z"))
-        end = F.to_timestamp(F.lit(f"{(day + timedelta(days=1)).isoformat()}T00:00:00Z"))
-        batch = log.where((F.col("arrived_at") >= start) & (F.col("arrived_at") < end))
-        kept = log.where(F.col("arrived_at") < end)
-        merged = merge_scd2(history, kept, batch, SCD2_CITY_UNTRACKED_SPEC, rows_per_chunk=split)
-        path = storage.write_version(merged, f"{work}/history", i)
-        history = spark.read.schema(merged.schema).parquet(path)
-    return history
+    spec = replace(SCD2_CITY_UNTRACKED_SPEC, keys=[VERSION, *SCD2_CITY_UNTRACKED_SPEC.keys])
+    for at in range(0, len(rounds), rounds_per_job):
+        part = dict(enumerate(rounds[at:at + rounds_per_job], start=at + 1))
+        # One row for each round and bucket.
+        due = spark.createDataFrame([(v, r.n, b) for v, r in part.items() for b in r.touched], f"{VERSION} int, _n int, {BUCKET} int")
+        known = log.join(F.broadcast(due), BUCKET).where(number <= F.col("_n")).drop(BUCKET, "_n")
+        history.write_many(apply_scd2(known, spec, rows_per_chunk=split), {v: r.touched for v, r in part.items()})
+    return history, [(r.n + 1, first + timedelta(days=r.n * days)) for r in rounds]
+
+
+def scd2_daily_arrival_replay(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Apply the log one UTC arrival day at a time onto the previous day's history."""
+    changes = user_changes(spark, root)
+    history, _ = replay(changes, work or new_work_dir(spark, "scd2_daily_arrival_replay"), 1)
+    return _or_empty(history, apply_scd2(changes.limit(0), SCD2_CITY_UNTRACKED_SPEC, rows_per_chunk=None))
+
+
+def replay_rounds_by_width(spark: SparkSession, root: str, work: str | None = None, days: int = 30) -> DataFrame:
+    """Apply a long backlog in rounds of ``days`` arrival days, and report the history after each round."""
+    changes = user_changes(spark, root)
+    history, made = replay(changes, work or new_work_dir(spark, "replay_rounds_by_width"), days)
+    reports = []
+    for version, (n, start) in enumerate(made, start=1):
+        counts = history.read(below=version + 1).agg(F.count(F.lit(1)), F.count_if(F.col("valid_to").isNull())).first()
+        reports.append((n, start, start + timedelta(days=days - 1), *counts))
+    rounds = spark.createDataFrame(reports, "round int, first_day date, last_day date, versions long, open_versions long")
+    arrived = changes.distinct().groupBy(utc_date(F.col("arrived_at")).alias("day")).agg(F.count(F.lit(1)).alias("changes"))
+    return (rounds.join(arrived, F.col("day").between(F.col("first_day"), F.col("last_day")))
+            .groupBy("round", "first_day", "last_day", "versions", "open_versions").agg(F.sum("changes").alias("changes"))
+            .select("round", "first_day", "last_day", "changes", "versions", "open_versions"))

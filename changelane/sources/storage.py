@@ -59,6 +59,13 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     out.close()
 
 
+def write_text_once(spark: SparkSession, path: str, text: str) -> None:
+    """Write a new file that appears under its name only when it is complete."""
+    folder, name = path.rsplit("/", 1)
+    write_text(spark, f"{folder}/_{name}", text)
+    rename(spark, f"{folder}/_{name}", path)
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     fs, p = _fs(spark, path)
     if not fs.exists(p):
@@ -144,6 +151,10 @@ def publish_table(spark: SparkSession, name: str, path: str, comment: str | None
         spark.catalog.refreshTable(name)
     else:
         spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
+    describe_table(spark, name, comment, properties)
+
+
+def describe_table(spark: SparkSession, name: str, comment: str | None, properties: dict[str, str] | None) -> None:
     if comment is not None:
         escaped = comment.replace("'", "\\'")
         spark.sql(f"COMMENT ON TABLE {name} IS '{escaped}'")

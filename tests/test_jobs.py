@@ -17,6 +17,7 @@ from changelane.plans import export as ex
 from changelane.plans import feed as fd
 from changelane.plans import names, replication, snapshots, users
 from changelane.sources import csv_format, storage
+from changelane.sources.buckets import BucketTable
 from changelane.streaming.scd_stream import (ScdStreamSink, SourceGuard, TargetTable,
                                              read_target, run_to_end)
 
@@ -115,9 +116,10 @@ def test_stream_any_batching_and_restart(spark, small, workdir):
         slices.where(F.col("_s") == i).drop("_s").write.mode("append").parquet(src)
     run_to_end(stream, sink, f"{workdir}/checkpoint")
     # A replayed batch leaves the target unchanged.
-    last = max(storage.versions(spark, target.location))
+    last = BucketTable(spark, target.location, ["user_id"]).versions()[-1]
     before = ordered(read_target(spark, target).collect())
-    replayed = spark.read.parquet(sink.log_slice(last - 1))
+    kept = BucketTable(spark, f"{workdir}/state/_log", ["user_id"])
+    replayed = spark.read.parquet(*{p for b, ps in kept.folders(last + 1).items() for p in ps if p not in kept.folders(last).get(b, [])})
     sink(spark.createDataFrame(replayed.collect(), replayed.schema), last - 1)
     got = ordered(read_target(spark, target).collect())
     want = ordered(apply_scd2(log, users.SCD2_CITY_UNTRACKED_SPEC).collect())
@@ -128,12 +130,12 @@ def test_source_guard_rejects_rewrites(spark, small, workdir):
     log = spark.read.parquet(f"{small}/user_upserts.parquet")
     src = f"{workdir}/source"
     log.write.mode("append").parquet(src)
-    guard = SourceGuard(spark, src, f"{workdir}/manifest.json")
+    guard = SourceGuard(spark, src, f"{workdir}/known")
     guard.check()
     log.limit(5).write.mode("append").parquet(src)
     guard.check()
     log.write.mode("overwrite").parquet(src)
-    with pytest.raises(RuntimeError, match="append-only"):
+    with pytest.raises(RuntimeError, match="updated or deleted"):
         guard.check()
 
 

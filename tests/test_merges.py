@@ -12,6 +12,7 @@ from test_scd import EDGE_SCHEMA, EDGE_SPEC, replay, rows
 from changelane.operators.scd import apply_scd2
 from changelane.plans import user_streams
 from changelane.plans.users import SCD2_CITY_UNTRACKED_SPEC
+from changelane.sources.buckets import BucketTable
 from changelane.streaming.scd_stream import merge_scd2
 
 
@@ -28,19 +29,18 @@ def random_log(seed: int, keys: int = 5, per_key: int = 25):
 
 
 @pytest.mark.parametrize("seed,split", [(11, 2_000_000), (12, 2_000_000), (13, 4), (14, 4)])
-def test_merge_in_batches_equals_one_pass(spark, seed, split):
+def test_merge_in_batches_equals_one_pass(spark, workdir, seed, split):
     data = random_log(seed)
     rnd = random.Random(seed)
     cuts = sorted(rnd.sample(range(1, len(data)), 3))
     batches = [data[a:b] for a, b in zip([0, *cuts], [*cuts, len(data)])]
-    history, seen = None, []
-    for batch in batches:
+    log, history = BucketTable(spark, f"{workdir}/log", ["k"], 4), BucketTable(spark, f"{workdir}/history", ["k"], 4)
+    seen = []
+    for version, batch in enumerate(batches, start=1):
         seen += batch
-        log = spark.createDataFrame(seen, EDGE_SCHEMA)
-        merged = merge_scd2(history, log, spark.createDataFrame(batch, EDGE_SCHEMA), EDGE_SPEC,
-                            rows_per_chunk=split)
-        history = spark.createDataFrame(merged.collect(), merged.schema)
-        assert rows(history, "k", "tracked", "untracked", "valid_from", "valid_to") == replay(seen)
+        touched = log.append(spark.createDataFrame(batch, EDGE_SCHEMA), version)
+        merge_scd2(log, history, touched, version, EDGE_SPEC, rows_per_chunk=split)
+        assert rows(history.read(), "k", "tracked", "untracked", "valid_from", "valid_to") == replay(seen)
 
 
 def test_daily_replay_equals_one_pass(spark, workdir):
