@@ -33,6 +33,7 @@ from changelane.llm.prefilter import likely
 from changelane.session import new_work_dir
 
 GRAM = 48
+PRINTS_PER_BUCKET = 500_000
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
 _POWERS: dict[int, np.ndarray] = {}
@@ -173,11 +174,14 @@ class Shard:
 
 
 def _row_key(text: str):
-    return F.xxhash64("doc_id", text)
+    return F.xxhash64(text)
 
 
 def repeated_spans(docs: DataFrame, text: str, length: int, shard_bytes: int, work: str) -> DataFrame:
-    """(row, first, last): runs of starts of repeated strings; ``row`` is a hash of doc_id and text."""
+    """(row, first, last): runs of starts of repeated strings; ``row`` is a hash of the text.
+
+    Equal texts repeat as a whole. For all others one of them stands for the rest, so that places count once.
+    """
     spark = docs.sparkSession
     runs_type = "array<struct<anchor:long,first:long,last:long,places:long>>"
 
@@ -192,7 +196,7 @@ def repeated_spans(docs: DataFrame, text: str, length: int, shard_bytes: int, wo
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(made, kind)], names=["row", "runs"])
 
     rows = docs.where(F.octet_length(text) >= length).select(_row_key(text).alias("row"), text)
-    rows.mapInArrow(find, f"row long, runs {runs_type}").write.parquet(f"{work}/anchors")
+    rows.mapInArrow(find, f"row long, runs {runs_type}").dropDuplicates(["row"]).write.parquet(f"{work}/anchors")
     runs = spark.read.parquet(f"{work}/anchors").select("row", F.inline("runs"))
     often = runs.groupBy("anchor").agg(F.sum("places").alias("total")).where("total > 1")
     kept = runs.join(often, "anchor").groupBy("row").agg(
@@ -223,11 +227,14 @@ def repeated_spans(docs: DataFrame, text: str, length: int, shard_bytes: int, wo
                     shard = Shard(length)
         yield solved(shard)
 
-    pieces = likely(rows, kept, "row").join(kept, "row").repartition("shard", "deal").sortWithinPartitions("shard")
+    one_each = likely(rows, kept, "row").groupBy("row").agg(F.first(text).alias(text))
+    pieces = one_each.join(kept, "row").repartition("shard", "deal").sortWithinPartitions("shard")
     pieces.select("row", "runs", text).mapInArrow(
         solve, "row long, first long, last long, prints array<long>").write.parquet(f"{work}/shards")
     found = spark.read.parquet(f"{work}/shards")
-    return found.where(F.col("prints").isNull()).select("row", "first", "last").union(merged(found))
+    copies = (rows.select("row", (F.octet_length(text) - length).cast("long").alias("last")).groupBy("row")
+              .agg(F.count(F.lit(1)).alias("n"), F.first("last").alias("last")).where("n > 1").select("row", F.lit(0).cast("long").alias("first"), "last"))
+    return found.where(F.col("prints").isNull()).select("row", "first", "last").union(merged(found)).union(copies)
 
 
 def merged(found: DataFrame) -> DataFrame:
@@ -242,7 +249,8 @@ def merged(found: DataFrame) -> DataFrame:
         twice = np.searchsorted(ordered, prints, "right") - np.searchsorted(ordered, prints, "left") > 1
         return group.select(["row", "first"]).filter(pa.array(twice))
 
-    buckets = int(found.sparkSession.conf.get("spark.sql.shuffle.partitions")) * 4
+    total = found.agg(F.sum(F.size("prints"))).first()[0] or 0
+    buckets = 1 + max(total, 0) // PRINTS_PER_BUCKET
     opened = found.where(F.col("prints").isNotNull()).select(
         "row", F.col("first").alias("low"), F.posexplode("prints").alias("k", "print"))
     return (opened.select("row", (F.col("low") + F.col("k")).alias("first"), "print",
@@ -266,7 +274,8 @@ def cut(text: str | None, found: list[dict] | None, length: int) -> tuple[bytes,
 
 def remove_repeats(docs: DataFrame, text: str = "text", length: int = 400,
                    shard_bytes: int = 2_000_000) -> DataFrame:
-    """doc_id, n_bytes, n_removed, n_spans, kept_sha256 and ``kept``, the bytes that are left."""
+    """doc_id, n_bytes, n_removed, n_spans, kept_sha256 and ``kept``, the bytes that are left. ``text`` has them
+    as text, without characters that lost some of their bytes."""
     work = new_work_dir(docs.sparkSession, "suffixes")
     found = repeated_spans(docs, text, length, shard_bytes, work).groupBy("row").agg(
         F.collect_list(F.struct("first", "last")).alias("found"))
@@ -278,9 +287,10 @@ def remove_repeats(docs: DataFrame, text: str = "text", length: int = 400,
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array([len(m[0]) + m[1] for m in made], pa.int64()),
                  pa.array([m[1] for m in made], pa.int64()), pa.array([m[2] for m in made], pa.int64()),
-                 pa.array([hashlib.sha256(m[0]).hexdigest() for m in made]), pa.array([m[0] for m in made], pa.binary())],
-                names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
+                 pa.array([hashlib.sha256(m[0]).hexdigest() for m in made]), pa.array([m[0] for m in made], pa.binary()),
+                 pa.array([m[0].decode("utf-8", "ignore") for m in made], pa.string())],
+                names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept", "text"])
 
     return docs.select("doc_id", text, _row_key(text).alias("row")).join(found, "row", "left").select(
         "doc_id", text, "found").mapInArrow(
-        apply, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
+        apply, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary, text string")

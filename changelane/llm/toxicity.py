@@ -164,12 +164,14 @@ def document_frequencies(docs: DataFrame, text: str, words: list[str]) -> np.nda
     return out
 
 
-def fit(docs: DataFrame, labels: DataFrame, text: str = "text", max_examples: int = 20_000, k: int = 25) -> Scorer:
+def fit(docs: DataFrame, labels: DataFrame, text: str = "text", max_examples: int = 4_000, max_bytes: int = 100_000,
+        k: int = 25) -> Scorer:
     """Learns from ``labels`` (doc_id, toxic) of ``docs``: at most ``max_examples`` of them, chosen by a
-    hash of their id, which bounds what the driver holds, and ``k`` neighbours."""
+    hash of their id, less those of over ``max_bytes``, which bounds what the driver holds, and ``k`` neighbours."""
     chosen = (labels.where(F.col("toxic").isNotNull()).select("doc_id", F.col("toxic").cast("int").alias("toxic"))
               .orderBy(F.xxhash64("doc_id", F.lit("sample")), "doc_id").limit(max_examples))
-    rows = docs.select("doc_id", text).join(F.broadcast(chosen), "doc_id")
+    rows = docs.select("doc_id", text).join(F.broadcast(chosen), "doc_id").where(
+        F.coalesce(F.octet_length(text), F.lit(0)) <= max_bytes)
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
