@@ -24,8 +24,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 MARKUP = re.compile(
-    r"""<(?:!--.*?(?:-->|\Z)|(/?)([a-zA-Z][^\s/>]*)((?>(?:[^>"']++|"[^"]*"|'[^']*')*))>|[!?/][^>]*+>)""", re.S)
-UNBALANCED = re.compile(r"<(/?)([a-zA-Z][^\s/>]*)([^>]*+)>")
+    r"""<(?:!--.*?(?:-->|\Z)|(/?)([a-zA-Z][^\s/>]*+)((?>(?:[^>"']++|"[^"]*"|'[^']*')*))>|[!?/][^>]*+>)""", re.S)
+UNBALANCED = re.compile(r"<(/?)([a-zA-Z][^\s/>]*+)([^>]*+)>")
 ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""")
 MAY_HIDE = re.compile("hidden|style", re.I)
 # Parts of a style in which colons and semicolons do not separate declarations.
@@ -255,9 +255,11 @@ class Page:
 
 def render(source: str) -> str:
     """The visible text of one page."""
-    page, at = Page(), 0
+    page, at, last = Page(), 0, source.rfind(">")
     while True:
         tag = source.find("<", at)
+        if tag > last:  # no tag can end any more, but a comment may be left open
+            tag = source.find("<!--", tag)
         found = MARKUP.match(source, tag) or UNBALANCED.match(source, tag) if tag >= 0 else None
         if tag < 0:
             page.text(source[at:])

@@ -102,12 +102,19 @@ def entity_kind(value: Column, male: Column) -> Column:
 
 
 def surrogate(value: Column, kind: Column, key: str, attempt: int) -> Column:
+    """A keyed replacement for ``value``. Short forms run out of free values, so later attempts draw longer
+    ones."""
     stream = _stream(value, key, attempt)
-    email = F.concat(_same_form(F.substring_index(value, "@", 1), stream), F.lit("@"),
+
+    def more(sign: str) -> Column:
+        return _same_form(F.lit(sign * (attempt // 3)), F.sha2(stream, 256)) if attempt >= 3 else F.lit("")
+
+    email = F.concat(_same_form(F.substring_index(value, "@", 1), stream), more("x"), F.lit("@"),
                      _same_form(F.regexp_extract(value, r"@(.*)\.[^.]*$", 1), F.sha2(stream, 256)),
                      F.lit("."), F.substring_index(value, ".", -1))
     return (F.when(kind == "email", email).when(kind == "token", _hex_form(value, stream))
-            .when(kind == "ipv4", _octets(stream)).when(kind == "number", _same_form(value, stream))
+            .when(kind == "ipv4", _octets(stream))
+            .when(kind == "number", F.concat(_same_form(value, stream), more("1")))
             .when(kind == "male name", _name(value, stream, attempt, LATIN_MALE, CYRILLIC_MALE))
             .otherwise(_name(value, stream, attempt, LATIN_FEMALE, CYRILLIC_FEMALE)))
 
