@@ -20,11 +20,11 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -37,74 +37,93 @@ def word_counts(text: str | None) -> Counter[str]:
     return Counter(WORD.findall((text or "").lower()))
 
 
+def ranges(low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """The whole numbers from each ``low`` up to its ``high``, one range after the other."""
+    size = high - low
+    ends = np.cumsum(size)
+    return np.arange(size.sum()) + np.repeat(low - ends + size, size)
+
+
 class Neighbours:
-    """Inverted index over distinct examples: (vector, documents, toxic ones, ids).
+    """Block-max inverted index over distinct examples, for the exact nearest ones by cosine.
 
-    Words of at least one in ``FREQUENT`` examples have a full row of weights instead of a list.
+    Example e has the terms and weights (a vector of length 1) from ``starts[e]`` to ``starts[e + 1]``; it
+    stands for ``total[e]`` documents, ``toxic[e]`` of them toxic. A term's list is cut into blocks of
+    ``BLOCK`` examples, each with its largest weight. These bound all cosines of a block from above, so
+    blocks that cannot reach the k-th best are never opened. Examples of one language and of similar
+    length lie side by side, which keeps the bounds low.
     """
 
-    FREQUENT = 4
-
-    def __init__(self, examples: Iterable[tuple[dict[str, float], int, int, list]]):
-        self.place: dict[str, int] = {}
-        terms, weights, known = [np.zeros(0, np.int32)], [np.zeros(0)], []
-        for vector, *rest in examples:
-            known.append(rest)
-            terms.append(np.fromiter((self.place.setdefault(t, len(self.place)) for t in vector), np.int32, len(vector)))
-            weights.append(np.fromiter(vector.values(), float, len(vector)))
-        self.total, self.toxic = np.array([k[0] for k in known], float), np.array([k[1] for k in known], float)
-        self.ids = [k[2] for k in known]
-        term = np.concatenate(terms)
-        order = np.argsort(term, kind="stable")
-        self.at = np.repeat(np.arange(len(known), dtype=np.int32), [len(t) for t in terms[1:]])[order]
-        self.weight = np.concatenate(weights)[order]
-        self.starts = np.searchsorted(term[order], np.arange(len(self.place) + 1))
-        often = np.flatnonzero(np.diff(self.starts) * self.FREQUENT >= max(1, len(known)))
-        self.row = np.full(len(self.place), -1)
-        self.row[often] = np.arange(len(often))
-        self.full = np.zeros((len(often), len(known)))
-        for k, t in enumerate(often):
-            part = slice(self.starts[t], self.starts[t + 1])
-            self.full[k, self.at[part]] = self.weight[part]
-
-    def cosines(self, vector: dict[str, float]) -> np.ndarray:
-        """The cosine of every example with ``vector``."""
-        found = sorted((self.place[t], w) for t, w in vector.items() if t in self.place)
-        if not found:
-            return np.zeros(len(self.total))
-        term, weight = np.array([f[0] for f in found]), np.array([f[1] for f in found])
-        row = self.row[term]
-        frequent = np.zeros(len(self.full))
-        frequent[row[row >= 0]] = weight[row >= 0]
-        low, high = self.starts[term[row < 0]], self.starts[term[row < 0] + 1]
-        parts = [slice(a, b) for a, b in zip(low.tolist(), high.tolist(), strict=True)]
-        out = frequent @ self.full
-        if parts:
-            out += np.bincount(np.concatenate([self.at[p] for p in parts]),
-                               np.concatenate([self.weight[p] for p in parts]) * np.repeat(weight[row < 0], high - low), len(out))
-        return out
-
-    def nearest(self, vector: dict[str, float], k: int, without: int = -1) -> tuple[np.ndarray, np.ndarray]:
+    BLOCK = 128
+    FIRST = 3  # blocks with the highest bounds, which set the mark for all others
+
+    def __init__(self, terms: np.ndarray, weights: np.ndarray, starts: np.ndarray, n_terms: int,
+                 total: np.ndarray, toxic: np.ndarray):
+        self.terms, self.weights, self.starts, self.total, self.toxic = terms, weights, starts, total, toxic
+        sizes = np.diff(starts)
+        common = np.bincount(terms, minlength=n_terms)
+        most = np.full(len(sizes), -1)
+        if len(terms):
+            most[sizes > 0] = np.maximum.reduceat(common[terms] * n_terms + terms, starts[:-1][sizes > 0])
+        self.example = np.lexsort((sizes, most))
+        place = np.empty(len(sizes), np.int64)
+        place[self.example] = np.arange(len(sizes))
+        at = np.repeat(place, sizes)
+        order = np.lexsort((at, terms))
+        term, self.at, self.weight = terms[order], at[order], weights[order]
+        new = np.ones(len(term), bool)
+        new[1:] = (np.diff(term) != 0) | (np.diff(self.at // self.BLOCK) != 0)
+        first = np.flatnonzero(new)
+        self.largest = np.maximum.reduceat(self.weight, first) if len(first) else np.zeros(0)
+        self.block = self.at[first] // self.BLOCK
+        self.lists = np.searchsorted(term[first], np.arange(n_terms + 1))
+        self.first = np.append(first, len(term))
+
+    def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int, without: int = -1) -> tuple[np.ndarray, np.ndarray]:
         """(examples, cosines) of the nearest entries that hold ``k`` documents, ties included, nearest
         first. One document of entry ``without`` does not count."""
-        cosine = self.cosines(vector)
+        low, high = self.lists[terms], self.lists[terms + 1]
+        part, weight = ranges(low, high), np.repeat(weights, high - low)
+        block = self.block[part]
+        bound = np.bincount(block, weight * self.largest[part], -(-len(self.total) // self.BLOCK))
+        cosine = np.zeros(len(self.total))
+
+        def open_blocks(wanted: np.ndarray) -> None:
+            chosen = wanted[block]
+            a, b = self.first[part[chosen]], self.first[part[chosen] + 1]
+            found = ranges(a, b)
+            cosine[:] += np.bincount(self.at[found], self.weight[found] * np.repeat(weight[chosen], b - a), len(cosine))
+
+        mark = np.partition(bound, -self.FIRST)[-self.FIRST] if len(bound) > self.FIRST else 0.0
+        open_blocks(bound >= mark)
+        open_blocks((bound < mark) & (bound >= self._least(cosine, k, without) - 1e-9))
+        near = np.flatnonzero((cosine >= self._least(cosine, k, without) - 1e-9) & (cosine > 1e-9))
+        near = near[np.lexsort((self.example[near], -cosine[near]))]
+        return self.example[near], cosine[near]
+
+    def _least(self, cosine: np.ndarray, k: int, without: int) -> float:
+        """The cosine at which the nearest entries hold ``k`` documents; 0 if they never do."""
         # Every entry but ``without`` holds a document, so these are enough.
         top = np.argpartition(-cosine, k)[:k + 1] if len(cosine) > k + 1 else np.arange(len(cosine))
         top = top[np.argsort(-cosine[top], kind="stable")]
-        at = np.searchsorted(np.cumsum(self.total[top] - (top == without)), k)
-        least = cosine[top[at]] if at < len(top) else 0.0
-        near = np.flatnonzero((cosine >= least - 1e-9) & (cosine > 1e-9))
-        near = near[np.argsort(-cosine[near], kind="stable")]
-        return near, cosine[near]
+        at = np.searchsorted(np.cumsum(self.total[self.example[top]] - (self.example[top] == without)), k)
+        return float(cosine[top[at]]) if at < len(top) else 0.0
 
-    def vote(self, vector: dict[str, float], k: int, without: int = -1, label: int = 0) -> tuple[float, np.ndarray]:
+    def vote(self, terms: np.ndarray, weights: np.ndarray, k: int, without: int = -1, label: int = 0) -> tuple[float, np.ndarray]:
         """The toxic share of the nearest examples by cosine, and these examples, nearest first. One
         document of entry ``without``, with ``label``, does not vote."""
-        near, cosine = self.nearest(vector, k, without)
+        near, cosine = self.nearest(terms, weights, k, without)
         total = (cosine * (self.total[near] - (near == without))).sum()
         toxic = (cosine * (self.toxic[near] - label * (near == without))).sum()
         return float(toxic / total) if total > 0 else 0.0, near
 
+    def votes_without_own(self, example: int, k: int) -> list[tuple[float, int, int]]:
+        """(vote, label, documents) of an example's documents, each judged by all others."""
+        own = slice(self.starts[example], self.starts[example + 1])
+        bad = int(self.toxic[example])
+        return [(self.vote(self.terms[own], self.weights[own], k, example, label)[0], label, n)
+                for label, n in ((1, bad), (0, int(self.total[example]) - bad)) if n]
+
 
 def isotonic(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Points of the non-decreasing step function of ``x`` nearest to ``y``."""
@@ -121,28 +140,43 @@ def isotonic(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> tuple[np.ndarr
 class Scorer:
     """Word weights, neighbours and calibration; scores one text at a time."""
 
-    def __init__(self, weights: dict[str, float], telling: set[str], examples: Iterable[tuple[dict[str, int], int, int, list]], k: int):
-        self.weights, self.telling, self.k = weights, telling, k
-        self.index = Neighbours((self.vector(c), *rest) for c, *rest in examples)
+    def __init__(self, words: list[str], weights: np.ndarray, telling: np.ndarray, index: Neighbours, ids: list[int], k: int):
+        self.place, self.weights, self.index, self.ids, self.k = dict(zip(words, range(len(words)), strict=True)), weights, index, ids, k
+        self.telling = {t: words[t] for t in np.flatnonzero(telling).tolist()}
+        self.curve: tuple[np.ndarray, np.ndarray] | None = None
 
-    def vector(self, counts: dict[str, int]) -> dict[str, float]:
-        """The vector of length 1 over the words that examples have."""
-        known = [t for t in counts if t in self.weights]
-        values = (1 + np.log([counts[t] for t in known])) * np.array([self.weights[t] for t in known])
-        return dict(zip(known, (values / max(1e-9, np.sqrt(values @ values))).tolist(), strict=True))
+    def vector(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
+        """Terms and weights of a text, of length 1 over the words that examples have."""
+        known = [t for t in map(self.place.get, WORD.findall((text or "").lower())) if t is not None]
+        terms, times = np.unique(np.array(known, np.int64), return_counts=True)
+        values = (1 + np.log(times)) * self.weights[terms]
+        return terms, values / max(1e-9, np.sqrt((values * values).sum()))
 
-    def calibrate(self, votes: list[tuple[float, int, int]]) -> None:
-        """Learns from (vote, label, documents) what share of documents with a vote is toxic."""
-        self.curve = isotonic(*np.array(votes, float).T) if votes else None
-
-    def score(self, text: str | None) -> tuple[float, list, list[str]]:
+    def score(self, text: str | None) -> tuple[float, list[int], list[str]]:
         """(score, ids of the nearest examples, telling words)"""
-        counts = word_counts(text)
-        vote, near = self.index.vote(self.vector(counts), self.k)
+        terms, weights = self.vector(text)
+        vote, near = self.index.vote(terms, weights, self.k)
         calibrated = float(np.interp(vote, *self.curve)) if self.curve else 0.0
         # The raw vote orders what the calibration puts on one step.
         value = min(1.0, max(0.0, 0.98 * calibrated + 0.02 * vote))
-        return value, [i for n in near[:3] for i in self.index.ids[n]][:3], sorted(self.telling.intersection(counts))
+        return value, [self.ids[n] for n in near[:3]], sorted(self.telling[t] for t in terms.tolist() if t in self.telling)
+
+
+def calibrate(spark: SparkSession, scorer: Scorer) -> None:
+    """Learns what share of documents with a vote is toxic. The index goes out to the tasks, which let
+    the others vote on each example; two numbers for each of the bounded examples come back."""
+    shared = spark.sparkContext.broadcast(scorer)
+
+    def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [v for e in batch.column(0).to_pylist() for v in shared.value.index.votes_without_own(e, shared.value.k)]
+            yield pa.RecordBatch.from_pylist([{"vote": v, "label": a, "n": n} for v, a, n in found], schema=pa.schema(
+                [("vote", pa.float64()), ("label", pa.int32()), ("n", pa.int64())]))
+
+    votes = spark.range(len(scorer.ids)).mapInArrow(vote, "vote double, label int, n long").toArrow()
+    if votes.num_rows:
+        scorer.curve = isotonic(*(votes.column(c).to_numpy().astype(float) for c in ("vote", "label", "n")))
+    shared.unpersist()
 
 
 def document_frequencies(docs: DataFrame, text: str, words: list[str]) -> np.ndarray:
@@ -153,8 +187,9 @@ def document_frequencies(docs: DataFrame, text: str, words: list[str]) -> np.nda
         place, found = {w: k for k, w in enumerate(shared.value)}, np.zeros(len(shared.value), np.int64)
         for batch in batches:
             for value in batch.column(0).to_pylist():
-                seen = [place[w] for w in set(WORD.findall((value or "").lower())) if w in place]
-                found[seen] += 1
+                seen = set(map(place.get, WORD.findall((value or "").lower())))
+                seen.discard(None)
+                found[list(seen)] += 1
         at = np.flatnonzero(found)
         yield pa.RecordBatch.from_arrays([pa.array(at, pa.int64()), pa.array(found[at], pa.int64())], names=["word", "n"])
 
@@ -185,24 +220,21 @@ def fit(docs: DataFrame, labels: DataFrame, text: str = "text", max_examples: in
     found = (rows.mapInArrow(counted, "doc_id long, toxic int, words array<string>, times array<int>").groupBy("words", "times")
              .agg(F.count(F.lit(1)).alias("n"), F.sum("toxic").alias("bad"), F.min("doc_id").alias("id")).orderBy("id").toArrow())
     n, bad = found.column("n").to_numpy().astype(float), found.column("bad").to_numpy().astype(float)
-    lists = found.column("words").combine_chunks()
+    lists, lists_of_times = found.column("words").combine_chunks(), found.column("times").combine_chunks()
     flat = pa.chunked_array([lists.flatten()], pa.string()).combine_chunks().dictionary_encode()
     words, code = flat.dictionary.to_pylist(), flat.indices.to_numpy()
-    example = np.repeat(np.arange(len(n)), np.diff(lists.offsets.to_numpy()))
+    starts = lists.offsets.to_numpy().astype(np.int64) - lists.offsets[0].as_py()
+    example = np.repeat(np.arange(len(n)), np.diff(starts))
     toxic = np.bincount(code, bad[example], len(words)) + 0.5
     clean = np.bincount(code, (n - bad)[example], len(words)) + 0.5
     odds = np.log(toxic / (bad.sum() + 1) * ((n - bad).sum() + 1) / clean) / np.sqrt(1 / toxic + 1 / clean)
     idf = np.log((docs.count() + 1) / (document_frequencies(docs, text, words) + 1)) + 1
-    weights = dict(zip(words, (idf * (1 + np.maximum(0, odds))).tolist(), strict=True))
-    telling = {words[t] for t in np.flatnonzero(odds >= TELLING)}
-
-    def counts(e: int) -> dict[str, int]:
-        return dict(zip(found.column("words")[e].as_py(), found.column("times")[e].as_py(), strict=True))
-
-    ids = found.column("id").to_pylist()
-    scorer = Scorer(weights, telling, ((counts(e), n[e], bad[e], [ids[e]]) for e in range(len(n))), k)
-    scorer.calibrate([(scorer.index.vote(scorer.vector(counts(e)), k, e, label)[0], label, count)
-                      for e in range(len(n)) for label, count in ((1, bad[e]), (0, n[e] - bad[e])) if count])
+    weights = idf * (1 + np.maximum(0, odds))
+    values = (1 + np.log(lists_of_times.flatten().to_numpy())) * weights[code]
+    length = np.sqrt(np.bincount(example, values * values, len(n)))
+    index = Neighbours(code.astype(np.int64), values / np.maximum(1e-9, length[example]), starts, len(words), n, bad)
+    scorer = Scorer(words, weights, odds >= TELLING, index, found.column("id").to_pylist(), k)
+    calibrate(docs.sparkSession, scorer)
     return scorer
 
 
