@@ -15,7 +15,6 @@ from __future__ import annotations
 
 import os
 import re
-import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from itertools import chain
@@ -128,13 +127,12 @@ def build_tokenizer(model: Model):
 
 
 def encode(docs: DataFrame, model_path: str, text: str = "text", threads: int = 2,
-           parity_share: int = 1, batch_chars: int = 2_000_000) -> DataFrame:
+           batch_chars: int = 2_000_000) -> DataFrame:
     """``docs`` with ``token_ids``, ``n_tokens``, ``decoded``, ``roundtrip`` (the decoded ids give the
     normalised text) and ``parity``.
 
-    ``parity`` compares the ids of every text with those of the SentencePiece library. A larger
-    ``parity_share`` compares about one text in so many, and is null for the rest. Texts of a batch are
-    encoded in groups of about ``batch_chars`` characters, which bounds what a worker holds.
+    ``parity`` tells for every text whether its ids are those of the SentencePiece library. Texts of a
+    batch are encoded in groups of about ``batch_chars`` characters, which bounds what a worker holds.
     """
     with open(model_path, "rb") as f:
         content = f.read()  # under 10 MB; sent along, as executors may lack the file
@@ -149,7 +147,7 @@ def encode(docs: DataFrame, model_path: str, text: str = "text", threads: int =
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"], os.environ["RAYON_NUM_THREADS"] = "true", str(threads)
-        codec = Codec(shared.value, parity_share)
+        codec = Codec(shared.value)
         for batch in batches:
             texts = batch.column(text).to_pylist()
             start = size = 0
@@ -168,47 +166,71 @@ class Codec:
     """The tokenizer and the SentencePiece processor of one worker.
 
     If no piece of the model goes on past the end of a word, the ids of a text are those of its words
-    one after the other. Then only words not met before are encoded, and up to ``WORDS`` are kept.
+    one after the other, in both libraries. Then only words not met before are encoded and compared, and a
+    text has parity if all its words do. Words are kept until they have ``WORD_BYTES`` in all, counting
+    ``ENTRY_BYTES`` for each beside its text.
     """
 
-    WORDS = 400_000
+    WORD_BYTES = 150_000_000
+    ENTRY_BYTES = 300
 
-    def __init__(self, content: bytes, parity_share: int):
+    def __init__(self, content: bytes):
         import sentencepiece
         from tokenizers import normalizers
 
         self.model = parse_model(content)
         self.tokenizer = build_tokenizer(self.model)
         self.reference = sentencepiece.SentencePieceProcessor(model_proto=content)
-        self.parity_share = parity_share
         self.by_word = not any(MARK in p.lstrip(MARK) for p, _, _ in self.model.pieces)
+        # Without a character map and with all spaces kept, a word alone is normalised as within its text.
+        self.plain = not self.model.charsmap and not self.model.remove_extra_spaces
         self.ids: dict[str, bytes] = {}
         self.text: dict[str, bytes] = {}
+        self.size = 0
+        self.differing: set[str] = set()
         self.normalizer = self.tokenizer.normalizer
         if self.by_word:
             self.tokenizer.normalizer = normalizers.Sequence([])
         self.bytes = [bytes([int(p[3:5], 16)]) if kind == BYTE else p.replace(MARK, " ").encode()
                       for p, _, kind in self.model.pieces]
 
-    def encode(self, texts: list[str]) -> list[tuple[np.ndarray, str]]:
-        """The ids of each text, and their decoding. An empty text gets no marker and so no ids."""
+    def encode(self, texts: list[str]) -> list[tuple[np.ndarray, str, bool]]:
+        """The ids of each text, their decoding and their parity. An empty text gets no marker and so no ids."""
         if not self.by_word:
             found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
             ids = [e.ids if t else [] for t, e in zip(texts, found, strict=True)]
-            return [(np.array(i, np.int32), self.decode(i)) for i in ids]
+            return [(np.array(i, np.int32), self.decode(i), self.reference.encode(t) == i) for t, i in zip(texts, ids, strict=True)]
         split = [self.split(t) if t else [] for t in texts]
-        if len(self.ids) > self.WORDS:
-            self.ids, self.text = {}, {}
+        if self.size > self.WORD_BYTES:
+            self.ids, self.text, self.size = {}, {}, 0
         new = list(set(chain.from_iterable(split)).difference(self.ids))
+        expected = self._reference_ids(new) if self.plain else {}
         for w, e in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
             self.ids[w] = np.array(e.ids, np.int32).tobytes()
             self.text[w] = b"".join(map(self.bytes.__getitem__, e.ids))
+            # A character takes up to 4 bytes in the word, in its ids for each of up to 4 bytes, and in its decoding.
+            self.size += 3 * len(w) + len(self.ids[w]) + self.ENTRY_BYTES
+            if self.plain and expected[w] != e.ids:
+                self.differing.add(w)
         return [(np.frombuffer(b"".join(map(self.ids.__getitem__, words)), np.int32),
-                 self._unmarked(b"".join(map(self.text.__getitem__, words)))) for words in split]
+                 self._unmarked(b"".join(map(self.text.__getitem__, words))),
+                 self._parity(text, words)) for text, words in zip(texts, split, strict=True)]
+
+    def _reference_ids(self, words: list[str]) -> dict[str, list[int]]:
+        """The ids that the SentencePiece library gives each word within a text."""
+        found = self.reference.encode([w[self.model.add_dummy_prefix:] for w in words], num_threads=1)
+        # Nothing is left of a lone marker, so it is encoded after another word.
+        lone = self.reference.encode("a" + MARK)[len(self.reference.encode("a")):]
+        return {w: ids or lone for w, ids in zip(words, found, strict=True)}
+
+    def _parity(self, text: str, words: list[str]) -> bool:
+        if self.plain:
+            return not self.differing or self.differing.isdisjoint(words)
+        return self.reference.encode(text) == [i for w in words for i in np.frombuffer(self.ids[w], np.int32).tolist()]
 
     def split(self, text: str) -> list[str]:
         """Words with the markers before them."""
-        if self.model.charsmap or self.model.remove_extra_spaces:
+        if not self.plain:
             return WORD.findall(self.normalizer.normalize_str(text))
         # The same steps without the alignments that the library keeps for each character.
         return WORD.findall(MARK * self.model.add_dummy_prefix + text.replace(" ", MARK))
@@ -232,14 +254,9 @@ class Codec:
         return [ids.cast(pa.list_(pa.field("element", pa.int32(), False))), pa.array(sizes),
                 pa.array([r and r[1] for r in rows], pa.string()),
                 pa.array([r and self._same(t, r[1]) for t, r in zip(texts, rows, strict=True)], pa.bool_()),
-                pa.array([r and self._parity(t, r[0]) for t, r in zip(texts, rows, strict=True)], pa.bool_())]
+                pa.array([r and r[2] for r in rows], pa.bool_())]
 
     def _same(self, text: str, decoded: str) -> bool:
-        if self.model.charsmap or self.model.remove_extra_spaces or MARK in text:
+        if not self.plain or MARK in text:
             text = self.reference.decode(self.reference.encode(text))
         return decoded == text
-
-    def _parity(self, text: str, ids: np.ndarray) -> bool | None:
-        if zlib.crc32(text.encode()) % self.parity_share:
-            return None
-        return self.reference.encode(text) == ids.tolist()

@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -81,7 +82,7 @@ def test_similar_documents_share_a_class(spark, words, percent):
 def test_token_ids_round_trip(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     texts = [None, "", " ", "  two  spaces ", "<s> plain </s>", "日本\t😀\n", "a▁b", prose(1, 300), prose(1, 300)]
-    rows = {r.doc_id: r for r in sentencepiece_codec.encode(table(spark, texts), path, parity_share=1).collect()}
+    rows = {r.doc_id: r for r in sentencepiece_codec.encode(table(spark, texts), path).collect()}
     assert rows[0].token_ids is None and rows[0].n_tokens == 0 and rows[1].token_ids == []
     assert all(rows[i].roundtrip and rows[i].parity for i in range(1, len(texts)))
     assert rows[3].decoded == texts[3] and rows[7].token_ids == rows[8].token_ids
@@ -92,6 +93,23 @@ def test_parity_is_verified_for_every_text(spark):
     assert [r.parity for r in rows] == [True] * 40
 
 
+def test_ids_and_parity_by_word_are_those_of_whole_texts(spark):
+    import sentencepiece
+
+    pick = random.Random(5)
+    signs = ["a", "th", "e", "ing", " ", "  ", "▁", "\n", "\t", "\r\n", "é", "e\u0301", "日本", "語", "😀", "\u200b", "\0", "0", "12", "<s>", "<0x41>", ".", "ß"]
+    texts = ["".join(pick.choices(signs, k=pick.randrange(1, 40))) for _ in range(2000)]
+    with open(tokenizer_path(), "rb") as f:
+        codec = sentencepiece_codec.Codec(f.read())
+    plain = sentencepiece.SentencePieceProcessor(model_file=tokenizer_path())
+    assert codec.plain and codec.by_word
+    for text, (ids, _, parity) in zip(texts, codec.encode(texts), strict=True):
+        assert parity == (plain.encode(text) == ids.tolist()), text
+    # A word that the two libraries would encode differently takes the parity of its texts away.
+    codec.differing.add("▁odd")
+    assert [r[2] for r in codec.encode(["an odd one", "an even one"])] == [False, True]
+
+
 def test_toxicity_on_held_out_texts(spark):
     # Made-up insults stand for toxic words.
     texts = [prose(i, 60) + (" zorgface you blimpwit zorgface" if i % 4 == 0 else "") for i in range(200)]
@@ -115,16 +133,22 @@ def test_toxic_words_rare_among_toxic_texts_count(spark):
 
 
 def test_block_index_finds_the_nearest():
-    pick = random.Random(3)
-    rows = []
-    for k in range(400):
-        vector = {str(t): pick.random() for t in pick.sample(range(30), 4)}
-        norm = sum(v * v for v in vector.values()) ** 0.5
-        rows.append(({t: v / norm for t, v in vector.items()}, 1, 0, [k]))
-    index = toxicity.Neighbours(rows)
-    for query, *_ in rows[:40]:
-        cosine = sorted((sum(w * e[0].get(t, 0) for t, w in query.items()) for e in rows), reverse=True)
-        assert sorted(index.nearest(query, 5)[1], reverse=True)[:5] == pytest.approx(cosine[:5])
+    pick = np.random.default_rng(3)
+    rows = [(np.sort(pick.choice(60, 5, replace=False)), pick.random(5)) for _ in range(700)]
+    rows = [(t, w / np.sqrt(w @ w)) for t, w in rows] + [(np.zeros(0, int), np.zeros(0))]
+    plain = np.zeros((len(rows), 60))
+    for k, (t, w) in enumerate(rows):
+        plain[k, t] = w
+    total = pick.integers(1, 4, len(rows)).astype(float)
+    index = toxicity.Neighbours(np.concatenate([t for t, _ in rows]), np.concatenate([w for _, w in rows]),
+                                np.cumsum([0, *(len(t) for t, _ in rows)]), 60, total, np.zeros(len(rows)))
+    for e in range(0, 700, 10):
+        cosine = plain @ plain[e]
+        order = np.argsort(-cosine)
+        held = np.cumsum(total[order] - (order == e))
+        wanted = np.flatnonzero((cosine >= cosine[order[np.searchsorted(held, 9)]] - 1e-9) & (cosine > 1e-9))
+        found, near = index.nearest(*rows[e], 9, without=e)
+        assert sorted(found) == wanted.tolist() and near == pytest.approx(cosine[found])
 
 
 def test_url_parts_and_rules(spark):
