@@ -131,6 +131,8 @@ class Passages:
             first = (band - 1) * (budget + 1) - (1 << 20)  # the lowest diagonal of the band
             low_end = max(0, first - budget)
             region = codes[low_end:max(0, first + 2 * (budget + 1) + len(passage) + budget)]
+            if low_end + len(region) - len(passage) < last.get(k, 0):
+                continue  # any occurrence here would start inside the last one
             found = align(passage, region, budget)
             if found and low_end + found[1] >= last.get(k, 0):
                 last[k] = low_end + found[2]

@@ -6,7 +6,7 @@ import time
 
 import pytest
 
-from changelane.llm import html_rendering, surrogates
+from changelane.llm import decontamination, html_rendering, surrogates
 
 
 @pytest.mark.parametrize(("page", "text"), [
@@ -24,3 +24,13 @@ def test_address_form_with_few_free_values(spark):
     found = surrogates.replace_entities(spark.createDataFrame(texts, "doc_id long, text string"), key="test").collect()
     made = {r.text for r in found}
     assert len(made) == 60 and not made & {t for _, t in texts}
+
+
+def test_passage_of_one_repeated_character():
+    passages = decontamination.Passages([("zeros", "0" * 200)], 8, 0.08)
+    began = time.monotonic()
+    found = list(passages.find("0" * 60_000))
+    ends = [0, *(end for _, _, end, _ in found)]
+    assert all(end - start == 200 and edits == 0 for _, start, end, edits in found)
+    assert all(0 <= start - end < 200 for end, (_, start, _, _) in zip(ends, found, strict=False)) and ends[-1] > 59_800
+    assert time.monotonic() - began < 10
