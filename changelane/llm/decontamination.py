@@ -58,6 +58,10 @@ def qgrams(codes: np.ndarray, q: int) -> np.ndarray:
     return out ^ (out >> np.uint64(29))
 
 
+def _text(codes: np.ndarray) -> str:
+    return codes.tobytes().decode("utf-32-le", "surrogatepass")
+
+
 def align(passage: np.ndarray, region: np.ndarray, budget: int) -> tuple[int, int, int] | None:
     """(edits, start, end) of the best occurrence of ``passage`` in ``region``, or None over ``budget``.
 
@@ -66,6 +70,9 @@ def align(passage: np.ndarray, region: np.ndarray, budget: int) -> tuple[int, in
     width = len(region) - len(passage) + budget + 1
     if width <= 0:
         return None
+    exact = _text(region).find(_text(passage))
+    if exact >= 0:
+        return 0, exact, exact + len(passage)
     # Cell k of row i stands for region place i + k - budget; starts ride along in the low bits.
     place = np.arange(width) - budget
     step = np.arange(width, dtype=np.int64) << 32
