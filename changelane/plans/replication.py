@@ -5,7 +5,7 @@ batches in a landing folder. The ingest half reads each new landing file once as
 applies every micro-batch to a current-state (SCD 1) and/or history (SCD 2) replica keyed by
 userid and sequenced by modifiedtime; equal modifiedtime values are ordered by commit: by the batch
 file's counter, then by the place in the file, which lists later commits first. Rows without a
-modifiedtime rank below all others. Deletes are recognised by operation ignoring case.
+modifiedtime are set aside, or rank below all others where a job asks for them. Deletes are recognised by operation ignoring case.
 """
 
 from __future__ import annotations
@@ -53,20 +53,24 @@ def exporter(spark: SparkSession, root: str, work: str) -> ex.FeedExporter:
                            table_name="cdc_data.control_table")
 
 
-def landing_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None
-                   ) -> DataFrame:
-    """New landing files as a stream, each row tagged with its batch's source and counter."""
+def landing_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None,
+                   untimed: bool = False) -> DataFrame:
+    """New landing files as a stream, each row tagged with its batch's source and counter.
+
+    Rows without a modifiedtime have no place in the order of changes, or with ``untimed`` the lowest."""
     src = csv_format.read_csv_stream(spark, landing, max_files_per_trigger=max_files_per_trigger)
     # A batch is a file or a folder of files.
     batch = F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+_[0-9]+\.csv)(/part-[^/]*)?$", 1)
     return src.withColumns({BATCH_SOURCE: F.regexp_extract(batch, BATCH_NAME_PATTERN, 1),
                             BATCH_ORDER: F.regexp_extract(batch, BATCH_NAME_PATTERN, 2).cast("decimal(38,0)"),
-                            TIME_ORDER: F.coalesce("modifiedtime", F.expr(UNTIMED))})
+                            TIME_ORDER: F.coalesce("modifiedtime", F.expr(UNTIMED)) if untimed else F.col("modifiedtime")})
 
 
 def ingest(spark: SparkSession, landing: str, work: str, scd1: bool = True, scd2: bool = True,
-           max_files_per_trigger: int | None = None) -> tuple[TargetTable | None, TargetTable | None]:
-    """Drain the landing folder into the replicas; progress is kept in ``work``/checkpoint."""
+           max_files_per_trigger: int | None = None,
+           untimed: bool = False) -> tuple[TargetTable | None, TargetTable | None]:
+    """Drain the landing folder into the replicas; progress is kept in ``work``/checkpoint. Changes without
+    a modifiedtime are set aside unless ``untimed``."""
     t1 = TargetTable("cdc_data.customer_silver_scd_type_1", f"{work}/scd1", SCD1_COMMENT, SILVER) if scd1 else None
     t2 = TargetTable("cdc_data.customer_silver_scd_type_2", f"{work}/scd2", SCD2_COMMENT, SILVER) if scd2 else None
     if t1:
@@ -75,7 +79,7 @@ def ingest(spark: SparkSession, landing: str, work: str, scd1: bool = True, scd2
         declare_target(spark, t2, SCD2_DDL)
     sink = ScdStreamSink(spark, f"{work}/state", INGEST_SPEC, scd1=t1, scd2=t2,
                          set_aside_invalid=True, line_order=LINE_ORDER)
-    run_to_end(landing_stream(spark, landing, max_files_per_trigger), sink, f"{work}/checkpoint")
+    run_to_end(landing_stream(spark, landing, max_files_per_trigger, untimed), sink, f"{work}/checkpoint")
     return t1, t2
 
 
@@ -116,11 +120,12 @@ def q_feed_export_catchup(spark: SparkSession, root: str, work: str | None = Non
 
 
 def q_feed_ingest_scd1(spark: SparkSession, root: str, work: str | None = None,
-                       max_commits: int = 1000) -> DataFrame:
-    """Exported CSV batches streamed into the current-state replica."""
+                       max_commits: int = 1000, untimed: bool = False) -> DataFrame:
+    """Exported CSV batches streamed into the current-state replica. Changes without a modifiedtime are set
+    aside; with ``untimed`` they count as older than all others."""
     work = work or new_work_dir(spark, "feed_ingest_scd1")
     exporter(spark, root, work).catch_up(max_commits)
-    t1, _ = ingest(spark, f"{work}/landing", f"{work}/ingest", scd1=True, scd2=False)
+    t1, _ = ingest(spark, f"{work}/landing", f"{work}/ingest", scd1=True, scd2=False, untimed=untimed)
     return scd1_columns(read_target(spark, t1))
 
 
@@ -128,7 +133,7 @@ def q_feed_ingest_null_sequence(spark: SparkSession, root: str, work: str | None
                                 max_commits: int = 1000) -> DataFrame:
     """The current-state replica, with how many exported changes of each user had no time."""
     work = work or new_work_dir(spark, "feed_ingest_null_sequence")
-    current = q_feed_ingest_scd1(spark, root, work, max_commits)
+    current = q_feed_ingest_scd1(spark, root, work, max_commits, untimed=True)
     untimed = (csv_format.read_csv(spark, f"{work}/landing").where(F.col("modifiedtime").isNull())
                .groupBy("userid").agg(F.count(F.lit(1)).alias("untimed_changes")))
     return current.join(untimed, "userid", "left").select(
@@ -166,7 +171,7 @@ def replicate_sources(spark: SparkSession, feeds: dict[str, DataFrame], control:
     declare_target(spark, target, f"{BATCH_SOURCE} STRING, {SCD1_DDL}")
     if storage.exists(spark, f"{work}/landing"):
         sink = ScdStreamSink(spark, f"{work}/state", SOURCES_SPEC, scd1=target, set_aside_invalid=True, line_order=LINE_ORDER)
-        run_to_end(landing_stream(spark, f"{work}/landing"), sink, f"{work}/checkpoint")
+        run_to_end(landing_stream(spark, f"{work}/landing", untimed=True), sink, f"{work}/checkpoint")
     rows = read_target(spark, target)
     rows = spark.table(target.name) if rows is None else rows
     prefixes = ex.chosen_rows(storage.read_latest(spark, f"{work}/control") if listed else control).select(
