@@ -113,7 +113,9 @@ def independent_pieces(changes: DataFrame, rows_per_chunk: int | None = ko.DEFAU
                          F.coalesce(F.col("operation") == "DELETE", F.lit(False)).alias("_deletes"))
     chunked, rows = ko.ordered_distinct(log, USER, [SEQ], rows_per_chunk)
     w = ko.chunk_window(USER, [SEQ])
-    after = rows.withColumn("_local", F.min("arrived_at").over(w.rowsBetween(0, ko.Window.unboundedFollowing)))
+    # Backwards, as a frame that ends with the last row would be gone through again for every row.
+    back = ko.chunk_window(USER, [F.desc(SEQ)]).rowsBetween(ko.Window.unboundedPreceding, 0)
+    after = rows.withColumn("_local", F.min("arrived_at").over(back))
     after = ko.with_chunk_carry(after, USER, chunked, "arrived_at", "_local", "_first", agg="min", descending=True)
     settled = after.withColumn("_settled", F.col("arrived_at") <= F.col("_first"))
     near = ko.with_neighbors(settled, USER, [SEQ], ["_settled", "_deletes", "name"])

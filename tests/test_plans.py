@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from changelane.plans import feed, names, users
+from changelane.plans import bitemporal, feed, names, users
 
 
 def plan_text(df) -> str:
@@ -31,3 +31,9 @@ def test_scan_reads_only_needed_columns(spark, small):
 def test_scd1_combines_before_the_shuffle(spark, small):
     text = plan_text(users.scd1_users(spark, small))
     assert "partial_max" in text
+
+
+def test_no_frame_is_gone_through_again_for_every_row(spark, small):
+    # Spark works out a frame from each row to the last one anew for every row: the square of a user's log.
+    text = plan_text(bitemporal.users_bitemporal_history(spark, small))
+    assert "unboundedpreceding$()" in text and "unboundedfollowing$()" not in text
