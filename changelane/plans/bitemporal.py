@@ -15,7 +15,7 @@ from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changelane.operators import keyed_order as ko
@@ -101,23 +101,24 @@ def known_versions(rows: Iterable[tuple]) -> Iterator[tuple]:
             yield user, *version
 
 
-def independent_pieces(changes: DataFrame, rows_per_chunk: int | None = ko.DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
-    """Distinct changes with the piece of their user's log that they belong to.
+def independent_pieces(changes: DataFrame, arrival: Column, rows_per_chunk: int | None = ko.DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+    """Distinct changes with the piece of their user's log that they belong to. ``arrival`` is a whole number;
+    a change that is delivered again later counts from its first arrival.
 
     A change is settled if nothing that comes after it in sequence arrived before it. Between two
     neighbours that are both settled and always belong to different versions, the log can be cut: whenever
     anything behind the cut is known, so are both, and the versions on either side can't touch each other.
     The first change behind a cut also ends the piece before it, as a delete would.
     """
-    log = changes.select("user_id", SEQ, "arrived_at", "name", "city",
+    log = changes.select("user_id", SEQ, arrival.cast("long").alias("arrived"), "name", "city",
                          F.coalesce(F.col("operation") == "DELETE", F.lit(False)).alias("_deletes"))
-    chunked, rows = ko.ordered_distinct(log, USER, [SEQ], rows_per_chunk)
+    chunked, rows = ko.ordered_distinct(log, USER, [SEQ], rows_per_chunk, first_by="arrived")
     w = ko.chunk_window(USER, [SEQ])
     # Backwards, as a frame that ends with the last row would be gone through again for every row.
     back = ko.chunk_window(USER, [F.desc(SEQ)]).rowsBetween(ko.Window.unboundedPreceding, 0)
-    after = rows.withColumn("_local", F.min("arrived_at").over(back))
-    after = ko.with_chunk_carry(after, USER, chunked, "arrived_at", "_local", "_first", agg="min", descending=True)
-    settled = after.withColumn("_settled", F.col("arrived_at") <= F.col("_first"))
+    after = rows.withColumn("_local", F.min("arrived").over(back))
+    after = ko.with_chunk_carry(after, USER, chunked, "arrived", "_local", "_first", agg="min", descending=True)
+    settled = after.withColumn("_settled", F.col("arrived") <= F.col("_first"))
     near = ko.with_neighbors(settled, USER, [SEQ], ["_settled", "_deletes", "name"])
     apart = F.col("_deletes") | F.col("_prev._deletes") | ~F.col("name").eqNullSafe(F.col("_prev.name"))
     cut = near.withColumn("_cut", F.when(F.col("_settled") & F.col("_prev._settled") & apart, F.col(SEQ)))
@@ -129,17 +130,18 @@ def independent_pieces(changes: DataFrame, rows_per_chunk: int | None = ko.DEFAU
     places = F.array_compact(F.array(
         F.when(cuts & ~F.col("_prev._deletes"), F.struct(F.col("_piece_before").alias("piece"), F.lit(True).alias("deletes"))),
         F.when(~(cuts & F.col("_deletes")), F.struct(F.col("_piece").alias("piece"), F.col("_deletes").alias("deletes")))))
-    return both.select("user_id", SEQ, F.unix_micros("arrived_at").alias("arrived"), "name", "city", F.inline(places))
+    return both.select("user_id", SEQ, "arrived", "name", "city", F.inline(places))
 
 
-def bitemporal_history(changes: DataFrame, rows_per_chunk: int | None = ko.DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
-    """Every version that the users' history (city untracked) ever held, with the time in which it was known.
+def versions_by_arrival(changes: DataFrame, arrival: Column, rows_per_chunk: int | None = ko.DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+    """Every version that the users' history (city untracked) ever held while changes were applied in order of
+    ``arrival``, a whole number; equal ones take effect together. ``known_from`` is the arrival that brought a
+    version in, ``known_to`` the one that altered or removed it.
 
-    The rows with ``known_from`` <= K and ``known_to`` null or > K are the history of the changes that had
-    arrived by K. A task holds the changes of one piece at a time; a piece grows long only if a user keeps
-    one name through all of them.
+    A task holds the changes of one piece at a time; a piece grows long only if a user keeps one name through
+    all of them.
     """
-    pieces = independent_pieces(changes, rows_per_chunk).select("user_id", "piece", "arrived", SEQ, "deletes", "name", "city")
+    pieces = independent_pieces(changes, arrival, rows_per_chunk).select("user_id", "piece", "arrived", SEQ, "deletes", "name", "city")
     dealt = pieces.repartition("user_id", "piece").sortWithinPartitions("user_id", "piece", "arrived", SEQ)
     made = pa.schema([("user_id", pa.int64()), ("name", pa.string()), ("city", pa.string()), ("valid_from", pa.int64()),
                       ("valid_to", pa.int64()), ("known_from", pa.int64()), ("known_to", pa.int64())])
@@ -155,7 +157,16 @@ def bitemporal_history(changes: DataFrame, rows_per_chunk: int | None = ko.DEFAU
         if ready:
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*ready, strict=True), made.types, strict=True)], schema=made)
 
-    found = dealt.mapInArrow(play, "user_id long, name string, city string, valid_from long, valid_to long, known_from long, known_to long")
+    return dealt.mapInArrow(play, "user_id long, name string, city string, valid_from long, valid_to long, known_from long, known_to long")
+
+
+def bitemporal_history(changes: DataFrame, rows_per_chunk: int | None = ko.DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+    """Every version that the users' history ever held, with the time in which it was known.
+
+    The rows with ``known_from`` <= K and ``known_to`` null or > K are the history of the changes that had
+    arrived by K.
+    """
+    found = versions_by_arrival(changes, F.unix_micros("arrived_at"), rows_per_chunk)
     return found.select("user_id", "name", "city", "valid_from", "valid_to",
                         *[F.timestamp_micros(c).alias(c) for c in ("known_from", "known_to")])
 

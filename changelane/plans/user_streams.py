@@ -8,26 +8,24 @@ daily replay applies the whole log one arrival day at a time.
 
 from __future__ import annotations
 
-from dataclasses import replace
-from datetime import date, timedelta
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from changelane.functions.timestamps import utc_date
-from changelane.operators.keyed_order import DEFAULT_ROWS_PER_CHUNK
 from changelane.operators.scd import ChangeSpec, apply_scd1, apply_scd2
+from changelane.plans.bitemporal import versions_by_arrival
 from changelane.plans.users import KEY, SCD1_SPEC, SCD2_CITY_UNTRACKED_SPEC
 from changelane.session import new_work_dir
-from changelane.sources.buckets import BUCKET, VERSION, BucketTable, bucket_of
+from changelane.sources.buckets import BUCKET, BucketTable, bucket_of
 from changelane.sources.tables import user_changes
 from changelane.streaming.scd_stream import (ScdStreamSink, SourceGuard, TargetTable, declare_target, merge_scd1,
                                              merge_scd2, read_target, run_to_end, scd1_target)
 
 USERS_DDL_SCD2 = "user_id BIGINT, name STRING, city STRING, valid_from BIGINT, valid_to BIGINT"
 USERS_DDL_SCD1 = "user_id BIGINT, name STRING, city STRING"
-ROUNDS_PER_JOB = 100
+ROUND, STANDS = "_round", "_stands"
+# Changes of one round that a task writes at most, about.
+CHANGES_PER_FILE = 1_000_000
 
 
 def source_stream(spark: SparkSession, source_dir: str, schema, view: str | None = None,
@@ -102,52 +100,73 @@ def _or_empty(table: BucketTable, empty: DataFrame) -> DataFrame:
     return empty if found is None else found
 
 
-def replay(changes: DataFrame, work: str, days: int, rounds_per_job: int = ROUNDS_PER_JOB
-           ) -> tuple[BucketTable, list[tuple[int, date]]]:
+class ReplayedHistory:
+    """The users history as every round of a replay left it.
+
+    A round has a folder with the versions that it brought in and those that it altered or removed, so it
+    writes what it changes and not the whole history again.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path
+
+    def write(self, versions: DataFrame, files: int) -> None:
+        """``versions`` have the rounds that brought them in and ended them in ``known_from`` and ``known_to``.
+        A round is written as up to ``files`` files."""
+        steps = F.array_compact(F.array(
+            F.struct(F.col("known_from").cast("int").alias(ROUND), F.lit(True).alias(STANDS)),
+            F.when(F.col("known_to").isNotNull(), F.struct(F.col("known_to").cast("int").alias(ROUND), F.lit(False).alias(STANDS)))))
+        # Small as they may be, the many folders are written by all cores.
+        tasks = max(2 * self.spark.sparkContext.defaultParallelism, int(self.spark.conf.get("spark.sql.shuffle.partitions")))
+        (versions.select(KEY, "name", "city", "valid_from", "valid_to", F.inline(steps))
+         .repartition(tasks, ROUND, bucket_of([KEY], files)).write.partitionBy(ROUND).parquet(self.path))
+
+    def steps(self) -> DataFrame:
+        """The versions that each round (``_round``) brought in (``_stands``) or took away."""
+        return self.spark.read.schema(f"{USERS_DDL_SCD2}, {STANDS} BOOLEAN, {ROUND} INT").parquet(self.path)
+
+    def read(self, after: int | None = None) -> DataFrame:
+        """The history after round ``after``, or after the last one."""
+        steps = self.steps() if after is None else self.steps().where(F.col(ROUND) <= after)
+        # A round that alters a version takes the old one away and brings the new one in: the latter counts.
+        last = F.max(F.struct(ROUND, STANDS, "name", "city", "valid_to")).alias("_last")
+        return (steps.groupBy(KEY, "valid_from").agg(last).where(f"_last.{STANDS}")
+                .select(KEY, "_last.name", "_last.city", "valid_from", "_last.valid_to"))
+
+
+def replay(changes: DataFrame, work: str, days: int) -> tuple[ReplayedHistory, Column, Column]:
     """Apply a change log in rounds of ``days`` UTC arrival days, each onto the history of the round before.
 
-    The log is laid out by key bucket first. A round makes the histories of the buckets that its arrivals
-    fall into, from their changes up to its last day; all others keep their files. One job does the work of
-    several rounds side by side, as these need only the log, and the rounds are published in order. Which
-    buckets a round touches comes to the driver, and so does whether any user has enough changes to be split.
-    Returns the history, with a version for every round, and the rounds' numbers and first days.
+    Users' logs are cut where no late change reaches across, and every piece is taken through its rounds in
+    order: a round's changes split, merge or extend the versions that stand in the piece. All rounds together
+    therefore cost about as much as one pass over the log. Returns the history as each round left it, the number
+    of a change's round, from 0, and the first day of all.
     """
     spark, day = changes.sparkSession, utc_date(F.col("arrived_at"))
-    history = BucketTable(spark, f"{work}/history", [KEY])
-    (changes.withColumn(BUCKET, bucket_of([KEY])).hint("rebalance", BUCKET).write.partitionBy(BUCKET).parquet(f"{work}/log"))
-    log = spark.read.schema(T.StructType([*changes.schema.fields, T.StructField(BUCKET, T.IntegerType())])).parquet(f"{work}/log")
-    first = log.agg(F.min(day)).first()[0]
-    number = F.floor(F.date_diff(day, F.lit(first)) / days).cast("int")
-    rounds = log.groupBy(number.alias("n")).agg(F.collect_set(BUCKET).alias("touched")).orderBy("n").collect()
-    most = log.groupBy(KEY).count().agg(F.max("count")).first()[0] or 0
-    split = DEFAULT_ROWS_PER_CHUNK if most > DEFAULT_ROWS_PER_CHUNK else None
-    spec = replace(SCD2_CITY_UNTRACKED_SPEC, keys=[VERSION, *SCD2_CITY_UNTRACKED_SPEC.keys])
-    for at in range(0, len(rounds), rounds_per_job):
-        part = dict(enumerate(rounds[at:at + rounds_per_job], start=at + 1))
-        # One row for each round and bucket.
-        due = spark.createDataFrame([(v, r.n, b) for v, r in part.items() for b in r.touched], f"{VERSION} int, _n int, {BUCKET} int")
-        known = log.join(F.broadcast(due), BUCKET).where(number <= F.col("_n")).drop(BUCKET, "_n")
-        history.write_many(apply_scd2(known, spec, rows_per_chunk=split), {v: r.touched for v, r in part.items()})
-    return history, [(r.n + 1, first + timedelta(days=r.n * days)) for r in rounds]
+    earliest, most = changes.groupBy(day.alias("day")).count().agg(F.min("day"), F.max("count")).first()
+    first = F.lit(earliest).cast("date")
+    number = F.floor(F.date_diff(day, first) / days).cast("int")
+    history = ReplayedHistory(spark, f"{work}/history")
+    history.write(versions_by_arrival(changes, number), 1 + (most or 0) * days // CHANGES_PER_FILE)
+    return history, number, first
 
 
 def scd2_daily_arrival_replay(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Apply the log one UTC arrival day at a time onto the previous day's history."""
-    changes = user_changes(spark, root)
-    history, _ = replay(changes, work or new_work_dir(spark, "scd2_daily_arrival_replay"), 1)
-    return _or_empty(history, apply_scd2(changes.limit(0), SCD2_CITY_UNTRACKED_SPEC, rows_per_chunk=None))
+    history, *_ = replay(user_changes(spark, root), work or new_work_dir(spark, "scd2_daily_arrival_replay"), 1)
+    return history.read()
 
 
 def replay_rounds_by_width(spark: SparkSession, root: str, work: str | None = None, days: int = 30) -> DataFrame:
     """Apply a long backlog in rounds of ``days`` arrival days, and report the history after each round."""
     changes = user_changes(spark, root)
-    history, made = replay(changes, work or new_work_dir(spark, "replay_rounds_by_width"), days)
-    reports = []
-    for version, (n, start) in enumerate(made, start=1):
-        counts = history.read(below=version + 1).agg(F.count(F.lit(1)), F.count_if(F.col("valid_to").isNull())).first()
-        reports.append((n, start, start + timedelta(days=days - 1), *counts))
-    rounds = spark.createDataFrame(reports, "round int, first_day date, last_day date, versions long, open_versions long")
-    arrived = changes.distinct().groupBy(utc_date(F.col("arrived_at")).alias("day")).agg(F.count(F.lit(1)).alias("changes"))
-    return (rounds.join(arrived, F.col("day").between(F.col("first_day"), F.col("last_day")))
-            .groupBy("round", "first_day", "last_day", "versions", "open_versions").agg(F.sum("changes").alias("changes"))
-            .select("round", "first_day", "last_day", "changes", "versions", "open_versions"))
+    history, number, first = replay(changes, work or new_work_dir(spark, "replay_rounds_by_width"), days)
+    arrived = changes.distinct().groupBy(number.alias(ROUND)).agg(F.count(F.lit(1)).alias("changes"))
+    more = F.when(F.col(STANDS), 1).otherwise(-1)
+    grown = history.steps().groupBy(ROUND).agg(F.sum(more).alias("_versions"), F.sum(F.when(F.col("valid_to").isNull(), more)).alias("_open"))
+    # One row for each round from here on.
+    so_far = Window.orderBy(ROUND).rowsBetween(Window.unboundedPreceding, 0)
+    start = F.date_add(first, F.col(ROUND) * days)
+    return arrived.join(grown, ROUND, "left").select(
+        (F.col(ROUND) + 1).alias("round"), start.alias("first_day"), F.date_add(start, days - 1).alias("last_day"), "changes",
+        *[F.coalesce(F.sum(c).over(so_far), F.lit(0)).alias(n) for c, n in (("_versions", "versions"), ("_open", "open_versions"))])

@@ -7,6 +7,7 @@ import datetime as dt
 import random
 
 import pytest
+from pyspark.sql import functions as F
 from test_scd import EDGE_SCHEMA, EDGE_SPEC, replay, rows
 
 from changelane.operators.scd import apply_scd2
@@ -60,3 +61,24 @@ def test_daily_replay_equals_one_pass(spark, workdir):
     want = apply_scd2(log, SCD2_CITY_UNTRACKED_SPEC)
     cols = ("user_id", "name", "city", "valid_from", "valid_to")
     assert rows(got, *cols) == rows(want, *cols)
+
+
+def test_a_round_writes_only_what_it_changes(spark, workdir):
+    # Made-up log: 40 users on the first day, then a new name for one of them every day.
+    start = dt.datetime(2024, 1, 1, 12)
+    data = [(user, "n", "c", "INSERT", 1, start) for user in range(40)]
+    data += [(0, f"n{day}", "c", "UPDATE", 1 + day, start + dt.timedelta(days=day)) for day in range(1, 31)]
+    data.append((0, "late", "c", "UPDATE", 0, start + dt.timedelta(days=31)))
+    data.append((*data[5][:5], start + dt.timedelta(days=3)))  # delivered again
+    log = spark.createDataFrame(data, "user_id BIGINT, name STRING, city STRING, operation STRING, "
+                                      "sequence_num BIGINT, arrived_at TIMESTAMP")
+    log.write.parquet(f"{workdir}/tables/user_changes.parquet")
+    got = user_streams.scd2_daily_arrival_replay(spark, f"{workdir}/tables", f"{workdir}/replay")
+    assert got.count() == 71
+    written = spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", "*.parquet").parquet(f"{workdir}/replay")
+    assert written.count() <= 2 * len(data)
+    history = user_streams.ReplayedHistory(spark, f"{workdir}/replay/history")
+    cols = ("user_id", "name", "city", "valid_from", "valid_to")
+    for day in (0, 1, 17, 31):
+        arrived = log.where(F.col("arrived_at") <= F.lit(start + dt.timedelta(days=day)))
+        assert rows(history.read(after=day), *cols) == rows(apply_scd2(arrived, SCD2_CITY_UNTRACKED_SPEC), *cols)
