@@ -120,3 +120,14 @@ def test_replay_in_wide_rounds(spark, workdir):
                           ).write.parquet(f"{workdir}/user_changes.parquet")
     found = us.replay_rounds_by_width(spark, workdir, f"{workdir}/job", 3).collect()
     assert sorted(map(tuple, found)) == [(1, at(1).date(), at(3).date(), 2, 2, 1), (3, at(7).date(), at(9).date(), 2, 2, 1)]
+
+
+def test_wide_rounds_write_only_what_they_change(spark, workdir):
+    # Made-up log: 40 users on the first day, then a new name for one of them every third day.
+    rows = [(user, "n", "c", "INSERT", 1, at(1)) for user in range(40)] + [(0, f"n{k}", "c", "UPDATE", 1 + k, at(1 + 3 * k)) for k in range(1, 10)]
+    spark.createDataFrame(rows, "user_id long, name string, city string, operation string, sequence_num long, arrived_at timestamp"
+                          ).write.parquet(f"{workdir}/user_changes.parquet")
+    found = us.replay_rounds_by_width(spark, workdir, f"{workdir}/job", 3).collect()
+    assert sorted((r.round, r.versions, r.open_versions) for r in found) == [(k + 1, 40 + k, 40) for k in range(10)]
+    written = spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", "*.parquet").parquet(f"{workdir}/job")
+    assert written.count() <= 2 * len(rows)
