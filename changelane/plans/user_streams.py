@@ -16,6 +16,7 @@ from changelane.operators.scd import ChangeSpec, apply_scd1, apply_scd2
 from changelane.plans.bitemporal import versions_by_arrival
 from changelane.plans.users import KEY, SCD1_SPEC, SCD2_CITY_UNTRACKED_SPEC
 from changelane.session import new_work_dir
+from changelane.sources import storage
 from changelane.sources.buckets import BUCKET, BucketTable, bucket_of
 from changelane.sources.tables import user_changes
 from changelane.streaming.scd_stream import (ScdStreamSink, SourceGuard, TargetTable, declare_target, merge_scd1,
@@ -48,8 +49,11 @@ def run_users_stream(spark: SparkSession, source_dir: str, schema, work: str, sp
     """Drain ``source_dir`` into an SCD target kept under ``work``; returns the target.
 
     Progress is kept in ``work``/checkpoint, so calling again after new files arrive resumes
-    where the last run stopped.
+    where the last run stopped. A long backlog is taken in batches of more than ``max_files_per_trigger``
+    files (:func:`changelane.sources.storage.files_per_batch`).
     """
+    if max_files_per_trigger:
+        max_files_per_trigger = storage.files_per_batch(spark, source_dir, max_files_per_trigger)
     target = TargetTable(name, f"{work}/target", f"Users table (SCD type {scd_type}).")
     declare_target(spark, target, USERS_DDL_SCD2 if scd_type == 2 else USERS_DDL_SCD1)
     sink = ScdStreamSink(spark, f"{work}/state", spec,

@@ -72,8 +72,9 @@ class CityCounts:
 
 def run_city_counts(spark: SparkSession, source_dir: str, schema, work: str, files_per_batch: int = 2) -> DataFrame:
     """Bring the counts kept under ``work`` up to date with the feed's files in ``source_dir``. Calling it
-    again goes on where the last run ended or stopped."""
+    again goes on where the last run ended or stopped. A long backlog is taken in larger batches."""
     sink = CityCounts(spark, work)
+    files_per_batch = storage.files_per_batch(spark, source_dir, files_per_batch)
     source = spark.readStream.schema(schema).option("maxFilesPerTrigger", str(files_per_batch)).parquet(source_dir)
     (source.writeStream.foreachBatch(sink).option("checkpointLocation", f"{work}/checkpoint")
      .trigger(availableNow=True).start().awaitTermination())

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from changelane.sources import storage
 from changelane.streaming.city_population import CityCounts, run_city_counts
 
 FEED = "userid long, city string, _change_type string, _commit_version long"
@@ -37,3 +38,12 @@ def test_late_and_repeated_batches(spark, workdir, order):
         sink(rows, batch)
         sink(rows, batch)  # the same batch again, as after a stop before its end was recorded
     assert counts(sink.read()) == COUNTS
+
+
+def test_a_long_backlog_takes_few_batches(spark, workdir):
+    # Made-up feed: 40 users in as many files.
+    feed = spark.range(40).selectExpr("id AS userid", "'Rome' AS city", "'insert' AS _change_type", "id AS _commit_version")
+    feed.repartition(40, "userid").sortWithinPartitions("userid").write.option("maxRecordsPerFile", 1).parquet(f"{workdir}/source")
+    found = run_city_counts(spark, f"{workdir}/source", feed.schema, f"{workdir}/kept", files_per_batch=2)
+    assert list(map(tuple, found.collect())) == [("Rome", 40, 0, 40)]
+    assert len(storage.versions(spark, f"{workdir}/kept/counts")) <= 6
