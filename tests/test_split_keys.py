@@ -51,6 +51,14 @@ def test_clumped_key_is_cut_by_rows(spark):
     assert len(sizes) == 10 and max(sizes) <= 12
 
 
+def test_summaries_of_split_keys_leave_out_other_keys_before_the_scan(spark):
+    log = spark.createDataFrame([(1, k) for k in range(40)] + [(2, 0)], "k long, o long")
+    hot = ko.ordered_distinct(log, ["k"], ["o"], 10)[1].where(ko.HOT)
+    above = hot._jdf.queryExecution().optimizedPlan().toString().split("Window", 1)[0]
+    assert ko.HOT not in above.split("Filter", 1)[-1].split("\n")[0]
+    assert {r.k for r in hot.collect()} == {1}
+
+
 def test_text_like_the_null_marker_survives_csv(spark, workdir):
     names = ["\\N", "\\\\N", "N", "", " a\n\"b\" ", None]
     rows = spark.createDataFrame([(k, n, None, START, "insert") for k, n in enumerate(names)], csv_format.CHANGE_LOG_SCHEMA)
