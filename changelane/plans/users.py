@@ -233,8 +233,12 @@ def history_consistency(history: DataFrame, current: DataFrame, key: str = KEY,
 
 
 def history_current_consistency(spark: SparkSession, root: str) -> DataFrame:
-    """Check that the users history and current-state tables agree and versions never overlap."""
-    return history_consistency(scd2_users_city_untracked(spark, root), scd1_users(spark, root))
+    """Check that the users history and current-state tables agree and versions never overlap.
+
+    The history is written first, as the checks go through it more than once."""
+    path = new_work_dir(spark, "users-history")
+    scd2_users_city_untracked(spark, root).write.parquet(path)
+    return history_consistency(spark.read.parquet(path), scd1_users(spark, root))
 
 
 def create_log_table(spark: SparkSession, log: DataFrame, name: str, location: str) -> DataFrame:

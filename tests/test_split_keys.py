@@ -59,6 +59,16 @@ def test_summaries_of_split_keys_leave_out_other_keys_before_the_scan(spark):
     assert {r.k for r in hot.collect()} == {1}
 
 
+def test_history_is_made_once_for_its_check(spark, workdir):
+    rows = [(u, f"n{k}", "a", "UPDATE", k, START) for u in range(3) for k in range(4)]
+    spark.createDataFrame(rows, "user_id long, name string, city string, operation string, sequence_num long, "
+                                "arrived_at timestamp").write.parquet(f"{workdir}/user_changes.parquet")
+    found = users.history_current_consistency(spark, str(workdir))
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert sum("Relation" in line and "arrived_at" in line for line in plan.splitlines()) == 1
+    assert found.isEmpty()
+
+
 def test_text_like_the_null_marker_survives_csv(spark, workdir):
     names = ["\\N", "\\\\N", "N", "", " a\n\"b\" ", None]
     rows = spark.createDataFrame([(k, n, None, START, "insert") for k, n in enumerate(names)], csv_format.CHANGE_LOG_SCHEMA)
