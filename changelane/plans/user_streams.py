@@ -77,11 +77,11 @@ def scd1_merge_batch(spark: SparkSession, root: str, work: str | None = None,
     the earlier rows (and its kept state). Only the key buckets of these rows are written again."""
     work = work or new_work_dir(spark, "scd1_merge_batch")
     changes, c = user_changes(spark, root), F.to_timestamp(F.lit(cutoff))
-    log, state = BucketTable(spark, f"{work}/log", [KEY]), BucketTable(spark, f"{work}/state", [KEY])
+    state = BucketTable(spark, f"{work}/state", [KEY])
     for version, rows in enumerate((changes.where(F.col("arrived_at") < c), changes.where(F.col("arrived_at") >= c)), start=1):
-        touched = log.append(rows, version)
+        touched = state.touched(rows)
         if touched:
-            merge_scd1(state, touched, version, SCD1_SPEC)
+            merge_scd1(state, rows, touched, version, SCD1_SPEC)
     return scd1_target(_or_empty(state, apply_scd1(changes.limit(0), SCD1_SPEC, keep_state=True)), SCD1_SPEC).select(KEY, "name", "city")
 
 
