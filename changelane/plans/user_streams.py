@@ -93,7 +93,7 @@ def scd2_merge_batch(spark: SparkSession, root: str, work: str | None = None,
     changes, c = user_changes(spark, root), F.to_timestamp(F.lit(cutoff))
     log, history = BucketTable(spark, f"{work}/log", [KEY]), BucketTable(spark, f"{work}/history", [KEY])
     for version, rows in enumerate((changes.where(F.col("arrived_at") < c), changes.where(F.col("arrived_at") >= c)), start=1):
-        touched = log.append(rows, version)
+        touched = log.append(rows, version, count=True)
         if touched:
             merge_scd2(log, history, touched, version, SCD2_CITY_UNTRACKED_SPEC)
     return _or_empty(history, apply_scd2(changes.limit(0), SCD2_CITY_UNTRACKED_SPEC, rows_per_chunk=None))

@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from changelane.operators import keyed_order
 from changelane.operators.scd import ChangeSpec
 from changelane.plans import replication as rp
 from changelane.plans import user_streams as us
@@ -131,3 +132,24 @@ def test_wide_rounds_write_only_what_they_change(spark, workdir):
     assert sorted((r.round, r.versions, r.open_versions) for r in found) == [(k + 1, 40 + k, 40) for k in range(10)]
     written = spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", "*.parquet").parquet(f"{workdir}/job")
     assert written.count() <= 2 * len(rows)
+
+
+def test_changes_are_not_counted_by_key_if_no_bucket_holds_too_many(spark, workdir, monkeypatch):
+    """Users made up for this test. One bucket grows from 6 to 9 changes, with 8 allowed for a task; a repeated
+    batch counts once."""
+    spec, asked = ChangeSpec(keys=["k"], sequence_by="seq"), []
+    split = keyed_order.split_keys
+
+    def watched(df, keys, order_col, rows_per_chunk, *more):
+        asked.append(rows_per_chunk)
+        return split(df, keys, order_col, rows_per_chunk, *more)
+
+    monkeypatch.setattr(keyed_order, "split_keys", watched)
+    log, history = (BucketTable(spark, f"{workdir}/{name}", ["k"], 1) for name in ("log", "history"))
+    for version, first in ((1, 0), (2, 3), (2, 3), (3, 6)):
+        batch = spark.range(first, first + 3).selectExpr("1L AS k", "id AS seq", "string(id) AS v")
+        merge_scd2(log, history, log.append(batch, version, count=True), version, spec, rows_per_chunk=8)
+    assert asked == [None, None, None, 8]
+    assert [r.v for r in history.read().orderBy("valid_from").collect()] == [str(i) for i in range(9)]
+    log.write(spark.range(3).selectExpr("id AS k", "1L AS seq", "'a' AS v"), 4, [0])
+    assert log.most_rows([0]) is None
